@@ -34,9 +34,9 @@ RANGE_FIRST = dt.date(2025, 10, 2)
 RANGE_LAST = dt.date(2026, 2, 28)
 MODEL_DAY = dt.date(2026, 2, 28)
 
-# Tree settings of the registered jobs: the default (upper-bound) settings with the
-# validation tolerance that stops a round gaining under 1% of the validation error.
-JOB_TREES = model.TreeSettings(validation_tol=0.01)
+# Tree settings of the registered jobs: up to 4,000 depth-8 trees at rate 0.05, stopping
+# at the first round that does not lower the validation error.
+JOB_TREES = model.TreeSettings()
 
 
 def _layout(spark: SparkSession, job: str) -> Layout:

@@ -230,3 +230,136 @@ def scd2_merge(history: DataFrame, stage: DataFrame, key: str = "flat_hash",
     closed = history.filter(~F.col("is_active"))
     merged = merge_rows(active_flats(history), stage, stats, base, key, tracked).drop("_kind")
     return closed.select(*schemas.HISTORY_COLUMNS).unionByName(merged.select(*schemas.HISTORY_COLUMNS))
+
+
+# ---------------------------------------------------------------- many days at once
+
+def _observations(history: DataFrame, stages: DataFrame, n: int, key: str) -> DataFrame:
+    """Each flat's rows in day order with run flags (see ``merge_days``)."""
+    row_cols = schemas.HISTORY_COLUMNS
+    row_type = "struct<" + ",".join(f"{c}:{history.schema[c].dataType.simpleString()}" for c in row_cols) + ">"
+    old = history.filter(~F.col("is_active")).select(
+        F.col(key), F.lit(-1).alias("_i"), F.lit(None).cast("bigint").alias("_price"),
+        F.lit(None).cast("timestamp_ntz").alias("_from"), F.lit(None).cast(row_type).alias("_row"),
+    )
+    active = history.filter(F.col("is_active")).select(
+        F.col(key), F.lit(0).alias("_i"), F.col("price").alias("_price"),
+        F.col("effective_from").alias("_from"), F.struct(*[F.col(c) for c in row_cols]).alias("_row"),
+    )
+    observed = stages.select(
+        F.col(key), F.col("day_index").cast("int").alias("_i"), F.col("price").alias("_price"),
+        F.col("parsed_at").alias("_from"),
+        F.struct(F.lit(None).cast("bigint").alias("id"), *_version_from_stage()).cast(row_type).alias("_row"),
+    )
+    w = Window.partitionBy(key).orderBy("_i")
+    obs = old.unionByName(active).unionByName(observed).withColumns(
+        {
+            "_prev_i": F.lag("_i").over(w),
+            "_prev_price": F.lag("_price").over(w),
+            "_next_i": F.lead("_i").over(w),
+            "_next_price": F.lead("_price").over(w),
+            "_next_from": F.lead("_from").over(w),
+        }
+    ).filter(F.col("_i") >= 0)
+    continues = (F.col("_prev_i") == F.col("_i") - 1) & F.col("_prev_price").eqNullSafe(F.col("_price"))
+    goes_on = (F.col("_next_i") == F.col("_i") + 1) & F.col("_next_price").eqNullSafe(F.col("_price"))
+    return obs.withColumns(
+        {"_start": F.coalesce(~continues, F.lit(True)), "_last": F.coalesce(~goes_on, F.lit(True))}
+    )
+
+
+def merge_days(history: DataFrame, stages: DataFrame, snapshot_ends: list[dt.datetime], id_base: int,
+               key: str = "flat_hash") -> DataFrame:
+    """Apply the stages of days 1..n (column ``day_index``) to ``history`` in one pass.
+
+    Equivalent to merging the days one after another, but planned as one shuffle on the
+    flat key and window functions over each flat's rows in day order: its closed
+    versions (day -1), its active version (day 0) and its stage rows. A *run* is a
+    stretch of consecutive days at one price; each run is one version, valid from its
+    first row's ``parsed_at`` (or kept as it is when it continues the active version)
+    until the next day's reprice time, the snapshot end of the first day the flat is
+    absent, or open when it reaches the last day. A flat has at most one row per day, so
+    window partitions stay small whatever the skew of other columns.
+
+    ``snapshot_ends[i - 1]`` is the latest ``parsed_at`` of day i's stage. Returns the
+    rows the batch produces: the new active set and every newly closed version, with
+    ``_kind``. Closed versions of ``history`` pass through untouched and are not returned.
+    """
+    n = len(snapshot_ends)
+    row_cols = schemas.HISTORY_COLUMNS
+    obs = _observations(history, stages, n, key)
+    w = Window.partitionBy(key).orderBy("_i")
+    ends = F.array(*[F.lit(t).cast("timestamp_ntz") for t in snapshot_ends])
+    close_at = (
+        F.when(F.col("_i") == n, _open_end())
+        .when(F.col("_next_i") == F.col("_i") + 1, F.col("_next_from"))
+        .otherwise(F.element_at(ends, F.col("_i") + 1))
+    )
+    obs = obs.withColumns(
+        {
+            "_run": F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+            "_close": F.when(F.col("_last"), close_at),
+        }
+    )
+    runs = obs.groupBy(key, "_run").agg(
+        F.min_by("_row", "_i").alias("_row"),
+        F.min("_i").alias("_first"),
+        F.max("_close").alias("_close"),
+        F.min_by("_prev_i", "_i").alias("_prev_i"),
+    )
+    is_open = F.col("_close") == _open_end()
+    kind = (
+        F.when(F.col("_first") == 0, F.when(is_open, F.lit(KIND_UNCHANGED)).otherwise(F.lit(KIND_DELISTED)))
+        .when(F.col("_prev_i") == F.col("_first") - 1, F.lit(KIND_REPRICED))
+        .otherwise(F.lit(KIND_OPENED))
+    )
+    out = runs.select(
+        *[F.col("_row")[c].alias(c) for c in row_cols if c not in ("effective_to", "is_active")],
+        F.col("_close").alias("effective_to"),
+        is_open.alias("is_active"),
+        kind.alias("_kind"),
+    )
+    new_id = F.lit(id_base).cast("bigint") + F.monotonically_increasing_id()
+    return out.sortWithinPartitions(key).withColumn("id", F.coalesce(F.col("id"), new_id)).select(*row_cols, "_kind")
+
+
+DAY_CHANGES_DDL = (
+    "day_index INT, new_flats BIGINT, relisted BIGINT, repriced BIGINT, delisted BIGINT, "
+    "unchanged BIGINT, active_after BIGINT"
+)
+
+
+def merge_day_changes(history: DataFrame, stages: DataFrame, n: int, key: str = "flat_hash") -> DataFrame:
+    """Per applied day: new, relisted, repriced, delisted, unchanged and active flats.
+
+    A stage row starting a run is *repriced* when the flat was listed the day before,
+    *new* when the flat has no earlier row at all, else *relisted*; a run ending on day
+    i - 1 without a reprice on day i is *delisted* on day i.
+    """
+    obs = _observations(history, stages, n, key)
+    day = F.col("_i")
+    listed_before = F.col("_prev_i") == day - 1
+    per_row = obs.select(
+        F.when(day >= 1, day).alias("_day"),
+        (F.col("_start") & (day >= 1) & F.col("_prev_i").isNull()).alias("_new"),
+        (F.col("_start") & (day >= 1) & F.col("_prev_i").isNotNull() & ~F.coalesce(listed_before, F.lit(False))).alias("_relisted"),
+        (F.col("_start") & (day >= 1) & F.coalesce(listed_before, F.lit(False))).alias("_repriced"),
+        (~F.col("_start") & (day >= 1)).alias("_unchanged"),
+        F.when(F.col("_last") & (day < n) & ~F.coalesce(F.col("_next_i") == day + 1, F.lit(False)), day + 1).alias("_gone_on"),
+    )
+    listed = per_row.filter(F.col("_day").isNotNull()).groupBy(F.col("_day").alias("day_index")).agg(
+        F.count_if("_new").alias("new_flats"),
+        F.count_if("_relisted").alias("relisted"),
+        F.count_if("_repriced").alias("repriced"),
+        F.count_if("_unchanged").alias("unchanged"),
+        F.count(F.lit(1)).alias("active_after"),
+    )
+    gone = per_row.filter(F.col("_gone_on").isNotNull()).groupBy(F.col("_gone_on").alias("day_index")).agg(
+        F.count(F.lit(1)).alias("delisted")
+    )
+    days = listed.join(gone, "day_index", "full_outer")
+    return days.select(
+        F.col("day_index").cast("int"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("new_flats", "relisted", "repriced", "delisted", "unchanged", "active_after")],
+    )

@@ -21,9 +21,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.operators import history as hist, quality
-from kvartal.plans import daily
+from kvartal.operators import marts
+from kvartal.plans import backfill, daily
 from kvartal.plans.layout import Layout
+from kvartal.sources import warehouse
 from kvartal.sources.history_store import HistoryStore
 
 MARKER_DDL = (
@@ -45,30 +46,38 @@ class StreamStopped(RuntimeError):
 
 def apply_markers(spark: SparkSession, markers: DataFrame, raw: DataFrame, store: HistoryStore,
                   layout: Layout, report: StreamReport, refresh_marts: bool = True) -> None:
-    """Apply one batch of markers in commit order (markers are small control rows)."""
+    """Apply one batch of markers in commit order (markers are small control rows).
+
+    The days a batch may apply are chosen first (success markers strictly after the last
+    applied day, in commit order); they are then merged together with
+    ``backfill.history_backfill``, which stops at the first day whose gate fails.
+    """
     rows = markers.select("commit_id", "snapshot_day", "status").orderBy("commit_id").collect()
+    current = store.current()
+    last = current.day or current.last_date
+    days = []
     for r in rows:
         day = r["snapshot_day"]
         if r["status"] != "success":
             report.skipped.append((r["commit_id"], day, "failed attempt"))
-            continue
-        last = store.current().day or store.current().last_date
-        if last is not None and day <= last:
+        elif last is not None and day <= last:
             report.skipped.append((r["commit_id"], day, f"not after last applied day {last}"))
-            continue
-        raw_day = raw.filter(F.col("snapshot_day") == F.lit(day)).drop("snapshot_day")
-        try:
-            silver = daily.silver_build_day(spark, raw_day, day, layout)
-            if not silver.published:
-                raise quality.GateFailed("silver", silver.failed)
-            merged = daily.history_merge_day(spark, store, silver.rows, day, layout)
-        except (daily.DayOutOfOrder, hist.EmptyStage, quality.GateFailed) as exc:
-            report.stopped_at, report.reason = day, str(exc)
-            raise StreamStopped(str(exc)) from exc
-        report.applied.append(day)
-        if refresh_marts:
-            daily.current_marts_refresh(spark, merged.history, layout)
-            daily.district_history_day(spark, merged.history, day, layout)
+        else:
+            days.append(day)
+            last = day
+    if not days:
+        return
+    result = backfill.history_backfill(spark, raw, store, layout, days=days)
+    report.applied.extend(result.applied)
+    if refresh_marts and result.applied:
+        history = store.history()
+        daily.current_marts_refresh(spark, history, layout)
+        series = marts.district_history_range(history, result.applied[0], result.applied[-1])
+        warehouse.replace_partitions(series.filter(F.col("report_date").isin(result.applied)),
+                                     layout.district_history, "report_date")
+    if result.failed_day is not None:
+        report.stopped_at, report.reason = result.failed_day, result.failure
+        raise StreamStopped(result.failure or "gate failed")
 
 
 def snapshot_stream_apply(spark: SparkSession, markers_root: str, markers_glob: str, raw: DataFrame,
