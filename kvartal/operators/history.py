@@ -363,3 +363,32 @@ def merge_day_changes(history: DataFrame, stages: DataFrame, n: int, key: str =
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("new_flats", "relisted", "repriced", "delisted", "unchanged", "active_after")],
     )
+
+
+# Reference SQL (DuckDB) for testing the selections over ``flat_versions``.
+ACTIVE_FLATS_SQL = "SELECT * FROM flat_versions WHERE is_active"
+
+FLATS_AS_OF_SQL = """
+SELECT * FROM flat_versions
+WHERE effective_from::DATE <= DATE '2026-02-15' AND DATE '2026-02-15' < effective_to::DATE
+"""
+
+LATEST_VERSION_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY flat_hash ORDER BY effective_to DESC, effective_from DESC) AS rn
+    FROM flat_versions WHERE metro_min IS NOT NULL
+) WHERE rn = 1
+"""
+
+PRICE_CHANGES_SQL = """
+SELECT flat_hash, effective_from, old_price, new_price, new_price - old_price AS change_abs,
+       (sign(new_price - old_price) * ((abs(new_price - old_price)::HUGEINT * 20000 + old_price) // (2 * old_price)) / 100)::DECIMAL(12,2)
+           AS change_percent,
+       prev_to < effective_from AS relisted, is_active
+FROM (
+    SELECT flat_hash, effective_from, is_active, price AS new_price,
+           lag(price) OVER w AS old_price, lag(effective_to) OVER w AS prev_to
+    FROM flat_versions WINDOW w AS (PARTITION BY flat_hash ORDER BY effective_from, id)
+)
+WHERE old_price IS NOT NULL
+"""

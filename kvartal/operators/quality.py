@@ -264,3 +264,14 @@ def history_constraint_violations(history: DataFrame) -> DataFrame:
     )
     flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
     return rule_counts(df.withColumn("violations", F.filter(flagged, lambda x: x.isNotNull())), HISTORY_RULES)
+
+
+# Reference SQL (DuckDB) for testing the profiles over ``listing_snapshots``.
+_RAW_PROFILE_COLUMNS = """
+       count(*)::BIGINT AS total_rows, count(DISTINCT id)::BIGINT AS unique_ids,
+       count_if(price IS NOT NULL AND price <> '')::BIGINT AS valid_prices,
+       count_if(address IS NOT NULL AND address <> '')::BIGINT AS valid_addresses,
+       count_if(metro IS NOT NULL AND metro <> '')::BIGINT AS valid_metro,
+       count_if(description IS NOT NULL AND description <> '')::BIGINT AS valid_description"""
+RAW_PROFILE_SQL = f"SELECT {_RAW_PROFILE_COLUMNS} FROM listing_snapshots WHERE snapshot_day = DATE '2026-03-01'"
+RAW_PROFILE_BY_DAY_SQL = f"SELECT snapshot_day, {_RAW_PROFILE_COLUMNS} FROM listing_snapshots GROUP BY snapshot_day"

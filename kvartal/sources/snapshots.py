@@ -81,6 +81,16 @@ def publish(spark: SparkSession, root: str, day: dt.date, path: str, rows: int,
     marker.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_commits")
 
 
+def publish_days(spark: SparkSession, root: str, days: list[tuple[dt.date, str, int]],
+                 published_at: dt.datetime | None = None) -> None:
+    """Append the publication markers of many days at once: (day, path, rows) each."""
+    if not days:
+        return
+    when = published_at or dt.datetime.now()
+    rows = [(d, when, n, p) for d, p, n in days]
+    spark.createDataFrame(rows, COMMIT_DDL).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_commits")
+
+
 def published_days(spark: SparkSession, root: str) -> DataFrame:
     """Publication markers of a snapshot root (empty when nothing was published)."""
     try:

@@ -1,0 +1,62 @@
+"""Helpers to compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ["listing_snapshots", "search_pages", "flat_versions", "search_urls", "snapshot_commits", "pages", "orders"]
+
+
+def duck(tables_root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in TABLES:
+        path = os.path.join(tables_root, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, dt.datetime):
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalise(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
+
+
+def spark_rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def sql_rows(con, sql: str, columns: list[str]):
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in columns]
+    return [tuple(row[i] for i in idx) for row in rel.fetchall()]
+
+
+def assert_same(df, con, sql: str) -> None:
+    cols = df.columns
+    got = normalise(spark_rows(df))
+    want = normalise(sql_rows(con, sql, cols))
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
+    )

@@ -1,0 +1,57 @@
+"""Jobs against reference SQL written independently for DuckDB, on the given tables."""
+
+import os
+
+import pytest
+
+from kvartal import jobs
+from kvartal.functions import listing_fields as L
+from kvartal.operators import cleaning, history, marts, model, quality
+
+from reference import assert_same, duck
+
+CASES = {
+    "title_flags": (jobs.title_flags, L.TITLE_FLAGS_SQL),
+    "parse_area": (jobs.parse_area, L.PARSE_AREA_SQL),
+    "parse_rooms": (jobs.parse_rooms, L.PARSE_ROOMS_SQL),
+    "parse_floors": (jobs.parse_floors, L.PARSE_FLOORS_SQL),
+    "parse_price": (jobs.parse_price, L.PARSE_PRICE_SQL),
+    "parse_geo": (jobs.parse_geo, L.PARSE_GEO_SQL),
+    "parse_metro": (jobs.parse_metro, L.PARSE_METRO_SQL),
+    "flat_key": (jobs.flat_key, L.FLAT_KEY_SQL),
+    "link_listing_ids": (jobs.link_listing_ids, L.LINK_LISTING_IDS_SQL),
+    "valid_listings": (jobs.valid_listings, cleaning.VALID_LISTINGS_SQL),
+    "rejected_listings": (jobs.rejected_listings, cleaning.REJECTED_LISTINGS_SQL),
+    "latest_listing": (jobs.latest_listing, cleaning.LATEST_LISTING_SQL),
+    "to_stage": (jobs.to_stage, cleaning.TO_STAGE_SQL),
+    "duplicate_listings": (jobs.duplicate_listings, cleaning.DUPLICATE_LISTINGS_SQL),
+    "raw_profile": (jobs.raw_profile, quality.RAW_PROFILE_SQL),
+    "raw_profile_by_day": (jobs.raw_profile_by_day, quality.RAW_PROFILE_BY_DAY_SQL),
+    "active_flats": (jobs.active_flats, history.ACTIVE_FLATS_SQL),
+    "flats_as_of": (jobs.flats_as_of, history.FLATS_AS_OF_SQL),
+    "latest_version": (jobs.latest_version, history.LATEST_VERSION_SQL),
+    "price_changes": (jobs.price_changes, history.PRICE_CHANGES_SQL),
+    "district_current": (jobs.district_current, marts.DISTRICT_CURRENT_SQL),
+    "metro_current": (jobs.metro_current, marts.METRO_CURRENT_SQL),
+    "district_history_day": (jobs.district_history_day, marts.DISTRICT_HISTORY_DAY_SQL),
+    "district_history_range": (jobs.district_history_range, marts.DISTRICT_HISTORY_RANGE_SQL),
+    "price_drops": (jobs.price_drops, marts.PRICE_DROPS_SQL),
+    "price_features": (jobs.price_features, model.PRICE_FEATURES_SQL),
+}
+
+
+def _roots(data_root):
+    roots = [os.path.join(data_root, "sf0.01")]
+    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    for candidate in (os.path.join(data_root, "odd"), odd):
+        if os.path.isdir(candidate):
+            roots.append(candidate)
+            break
+    return roots
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_root, name):
+    job, sql = CASES[name]
+    for root in _roots(data_root):
+        assert_same(job(spark, root), duck(root), sql)
