@@ -199,7 +199,7 @@ def _pages(spark: SparkSession, root: str, run_date: dt.date | None = None) -> D
     df = tables.read_table(spark, root, "search_pages")
     if run_date is not None:
         df = df.filter(F.col("run_date") == F.lit(run_date))
-    return df
+    return tables.spread(df)
 
 
 def page_status(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +229,7 @@ def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_pages_status(spark: SparkSession, root: str) -> DataFrame:
-    pages = tables.read_table(spark, root, "pages")
+    pages = tables.spread(tables.read_table(spark, root, "pages"))
     return extraction.page_status(pages).select("page_id", "is_blocked", "n_cards", "cards")
 
 
