@@ -392,3 +392,22 @@ FROM (
 )
 WHERE old_price IS NOT NULL
 """
+
+
+def _stage_sql() -> str:
+    from kvartal.operators.quality import stage_sql
+
+    return stage_sql("2026-03-01")
+
+
+CLOSE_MISSING_SQL = _stage_sql() + """
+SELECT v.* REPLACE ((SELECT max(parsed_at) FROM stage) AS effective_to, false AS is_active)
+FROM flat_versions v
+WHERE v.is_active AND v.flat_hash NOT IN (SELECT flat_hash FROM stage)
+"""
+
+CLOSE_CHANGED_SQL = _stage_sql() + """
+SELECT v.* REPLACE (s.parsed_at AS effective_to, false AS is_active)
+FROM flat_versions v JOIN stage s ON v.flat_hash = s.flat_hash
+WHERE v.is_active AND v.price <> s.price
+"""

@@ -233,3 +233,12 @@ FROM (
 )
 WHERE is_active AND new_price < old_price AND old_price - new_price > 100000
 """
+
+
+def _snapshot_source() -> str:
+    from kvartal.operators.quality import stage_sql
+
+    return stage_sql("2026-03-01")
+
+
+SNAPSHOT_DISTRICT_STATS_SQL = _snapshot_source() + _DISTRICT_STATS_SQL.format(source="stage")

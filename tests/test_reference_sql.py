@@ -37,6 +37,12 @@ CASES = {
     "district_history_range": (jobs.district_history_range, marts.DISTRICT_HISTORY_RANGE_SQL),
     "price_drops": (jobs.price_drops, marts.PRICE_DROPS_SQL),
     "price_features": (jobs.price_features, model.PRICE_FEATURES_SQL),
+    "stage_constraint_violations": (jobs.stage_constraint_violations, quality.STAGE_CONSTRAINT_VIOLATIONS_SQL),
+    "history_constraint_violations": (jobs.history_constraint_violations, quality.HISTORY_CONSTRAINT_VIOLATIONS_SQL),
+    "silver_profile": (jobs.silver_profile, quality.SILVER_PROFILE_SQL),
+    "close_missing": (jobs.close_missing, history.CLOSE_MISSING_SQL),
+    "close_changed": (jobs.close_changed, history.CLOSE_CHANGED_SQL),
+    "snapshot_district_stats": (jobs.snapshot_district_stats, marts.SNAPSHOT_DISTRICT_STATS_SQL),
 }
 
 
