@@ -4,19 +4,47 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvartal.llm.language import identify_languages, learn_languages
 from kvartal.llm.mixing import fair_mix
 from kvartal.llm.packing import pack_documents
 from kvartal.llm.shared import read_table, shared_folder
 from kvartal.llm.token_files import read_token_files, write_token_files
+from kvartal.llm.toxicity import learn_lexicon, score_toxicity
 
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training: a hash of its id falls in ``part`` of ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def toxicity_scores(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How toxic each document is, learned from two thirds of the labelled documents."""
+    docs = read_table(spark, tables_root, "documents")
+    labels = read_table(spark, tables_root, "labels").select("doc_id", "toxic")
+    lexicon = learn_lexicon(docs.where(~held_out(3, 1)).join(labels, "doc_id").select("doc_id", "text", "toxic"))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id",
+        held_out(3, 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "n_terms",
+    )
+
+
+def document_languages(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the documents."""
+    docs = read_table(spark, tables_root, "documents")
+    model = learn_languages(docs.where(~held_out(4, 2)).select("doc_id", "text", "lang"))
+    return identify_languages(docs, model).select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, tables_root: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 3, 1, 2 in turn."""
     mix = fair_mix(read_table(spark, tables_root, "documents"))
