@@ -13,6 +13,8 @@ from kvartal.llm.packing import pack_documents
 from kvartal.llm.shared import read_table, shared_folder
 from kvartal.llm.token_files import read_token_files, write_token_files
 from kvartal.llm.toxicity import learn_lexicon, score_toxicity
+from kvartal.llm.vector_duplicates import link_vectors
+from kvartal.llm.vector_search import top_products
 
 
 def tokenizer_file() -> str:
@@ -64,3 +66,14 @@ def packed_sequences(spark: SparkSession, tables_root: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def vector_links(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more, and which one of each group to keep."""
+    linked = link_vectors(read_table(spark, tables_root, "embeddings"))
+    return linked.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The ten best matches among all vectors for each vector whose id is divisible by 100."""
+    return top_products(read_table(spark, tables_root, "embeddings"), F.col("vec_id") % 100 == 0)
