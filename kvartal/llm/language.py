@@ -132,6 +132,8 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     with score 0. Equal shares go to the first language by name. Texts too short for an n-gram are
     scored as if they stood between spaces. Repeated rows and null ids are kept.
     """
+    if not model.languages:
+        return docs.select(F.col("doc_id").cast("long"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.bits.tobytes(), model.bits.shape))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +153,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 [batch.column(0), pa.array(names[chosen], pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
             )
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(
         F.col("doc_id").cast("long"),
         has_letter.alias("letters"),

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from kvartal.llm.language import identify_languages, learn_languages
 from kvartal.llm.mixing import fair_mix
+from kvartal.llm.near_duplicates import link_texts
+from kvartal.llm.ngram_model import score_texts
 from kvartal.llm.packing import pack_documents
+from kvartal.llm.repeated_passages import drop_repeated_passages
 from kvartal.llm.shared import read_table, shared_folder
 from kvartal.llm.token_files import read_token_files, write_token_files
-from kvartal.llm.toxicity import learn_lexicon, score_toxicity
+from kvartal.llm.toxicity import add_toxicity, learn_lexicon
 from kvartal.llm.vector_duplicates import link_vectors
 from kvartal.llm.vector_search import top_products
 
@@ -31,7 +34,7 @@ def toxicity_scores(spark: SparkSession, tables_root: str) -> DataFrame:
     docs = read_table(spark, tables_root, "documents")
     labels = read_table(spark, tables_root, "labels").select("doc_id", "toxic")
     lexicon = learn_lexicon(docs.where(~held_out(3, 1)).join(labels, "doc_id").select("doc_id", "text", "toxic"))
-    return score_toxicity(docs, lexicon).select(
+    return add_toxicity(docs.select("doc_id", "text"), lexicon).select(
         "doc_id",
         held_out(3, 1).alias("held_out"),
         "score",
@@ -77,3 +80,29 @@ def vector_links(spark: SparkSession, tables_root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_root: str) -> DataFrame:
     """The ten best matches among all vectors for each vector whose id is divisible by 100."""
     return top_products(read_table(spark, tables_root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def text_groups(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Groups of documents that share three quarters of their shingles, and which one to keep."""
+    linked = link_texts(read_table(spark, tables_root, "documents"))
+    return linked.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How much of each document repeats passages of 100 bytes or more that occur earlier."""
+    cut = drop_repeated_passages(read_table(spark, tables_root, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("span_starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def text_probabilities(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How likely a model of four fifths of the documents finds each document."""
+    scored = score_texts(read_table(spark, tables_root, "documents"), ~held_out(5, 1))
+    return scored.select(
+        "doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

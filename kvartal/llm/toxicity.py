@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Labelled texts of each class that training reads, about, chosen by a hash of their id.
 SAMPLE_TEXTS = 4_000
@@ -277,19 +278,22 @@ def _tolerance(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
     return Lexicon(lexicon.weights, innocent, misspelt)
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id, score, n_terms`` for every row, from the whole text; scores are 0 to 1.
+def add_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``docs`` with ``score`` (0 to 1) and ``n_terms``, from the whole of each ``text``.
 
     Null and empty texts, and all texts if nothing was learned, score 0. Repeated rows and null ids
-    are kept, and other columns play no part.
+    are kept. Columns of ``docs`` with the names of new ones are replaced, and others play no part.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    docs = docs.drop("score", "n_terms")
+    shared, at = docs.sparkSession.sparkContext.broadcast(lexicon), docs.columns.index("text")
+    names = [*docs.columns, "score", "n_terms"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = ToxicityScorer(shared.value)
         for batch in batches:
-            scores = [scorer.score(text) for text in batch.column(1).to_pylist()]
+            scores = [scorer.score(text) for text in batch.column(at).to_pylist()]
             columns = [pa.array([s[0] for s in scores], pa.float64()), pa.array([s[1] for s in scores], pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "score", "n_terms"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double, n_terms long")
+    added = [T.StructField("score", T.DoubleType()), T.StructField("n_terms", T.LongType())]
+    return docs.mapInArrow(score, T.StructType([*docs.schema, *added]))
