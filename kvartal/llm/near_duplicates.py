@@ -20,7 +20,7 @@ BITS = 4
 #: Pairs whose estimate is this far below the threshold (over 4 standard errors) aren't confirmed.
 SLACK = 0.18
 #: Texts of one block; larger buckets are compared block by block.
-BLOCK = 256
+BLOCK = 1024
 
 _ODD = np.random.default_rng(11).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
