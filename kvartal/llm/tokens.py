@@ -5,17 +5,48 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 from kvartal.llm.shared import worker_cache
 
-#: Encoded pieces that a worker keeps; when it has more, it starts anew.
+#: Encoded words, and pieces of text, that a worker keeps; when it has more, it starts anew.
 CACHED_PIECES = 1_000_000
 
 _SPACE_RUN = re.compile(r" \s")
 
 
+class _Words(dict):
+    """Ids of the pre-tokenizer's words, as bytes, made when first asked for."""
+
+    def __init__(self, tokenizer):
+        tokenizer.model._resize_cache(0)  # the words are kept here
+        self.tokenize = tokenizer.model.tokenize
+        self.packed = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab(True).values()) + 1)]
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        ids = self[word] = b"".join([self.packed[t.id] for t in self.tokenize(word)])
+        return ids
+
+
+class _Pieces(dict):
+    """Ids of what stands between two spaces, with the space before it."""
+
+    def __init__(self, words: _Words, split: Callable[[str], list]):
+        self.words, self.split = words, split
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        if piece.isascii() and piece.isalpha():  # one word for any such tokenizer
+            ids = self.words["Ġ" + piece]
+        else:
+            ids = b"".join([self.words[word] for word, _ in self.split(" " + piece)])
+        self[piece] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, as bytes.
 
@@ -30,24 +61,12 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(definition)
         if type(tokenizer.pre_tokenizer).__name__ != "ByteLevel" or tokenizer.normalizer is not None:
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
-        self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-        self.model._resize_cache(0)  # the pieces are kept here
-        self.pieces: dict[str, bytes] = {}
-
-    def _ids(self, word: str) -> bytes:
-        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.words = _Words(tokenizer)
+        self.pieces = _Pieces(self.words, self.split)
 
     def _whole(self, text: str) -> bytes:
-        return b"".join([self._ids(word) for word, _ in self.split(text)]) if text else b""
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces that follow a space: each starts with the library's sign for a space."""
-        found: list[list[bytes]] = []
-        for word, _ in self.split(" " + " ".join(pieces)):
-            if word[0] == "Ġ":
-                found.append([])
-            found[-1].append(self._ids(word))
-        self.pieces.update(zip(pieces, map(b"".join, found), strict=True))
+        return b"".join([self.words[word] for word, _ in self.split(text)]) if text else b""
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -55,14 +74,7 @@ class TextEncoder:
         if _SPACE_RUN.search(text) or text[-1] == " ":
             return self._whole(text)
         first, *rest = text.split(" ")
-        known = self.pieces
-        try:
-            return self._whole(first) + b"".join(map(known.__getitem__, rest))
-        except KeyError:
-            if len(known) > CACHED_PIECES:
-                known.clear()
-            self._learn([x for x in dict.fromkeys(rest) if x not in known])
-            return self._whole(first) + b"".join(map(known.__getitem__, rest))
+        return self._whole(first) + b"".join(map(self.pieces.__getitem__, rest))
 
 
 def text_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], TextEncoder]:
