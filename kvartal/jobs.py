@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kvartal import schemas, session
 from kvartal.functions import listing_fields as L
-from kvartal.operators import cleaning, extraction, history as hist, marts, model, quality
+from kvartal.operators import cleaning, extraction, history as hist, market_reports, marts, model, quality
 from kvartal.plans import backfill, daily, metrics
 from kvartal.plans.layout import Layout
 from kvartal.sources import snapshots, tables, warehouse
@@ -138,13 +138,14 @@ def valid_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_listings(spark: SparkSession, root: str) -> DataFrame:
     """Rejected cards with reasons, written to the quarantine table and read back."""
-    raw = _snapshots(spark, root).withColumn("_price_text", F.col("price"))
+    raw = _snapshots(spark, root).withColumns({"_price_text": F.col("price"), "_link_text": F.col("link")})
     rejected = cleaning.rejected_listings(cleaning.parse_listings(raw)).select(
-        "snapshot_day", "id", "link", "title", F.col("_price_text").alias("price"), "address", "reasons"
+        "snapshot_day", "id", F.col("_link_text").alias("link"), "title", F.col("_price_text").alias("price"),
+        "address", "reasons",
     )
     layout = _layout(spark, "rejected_listings")
     rejected.write.mode("overwrite").partitionBy("snapshot_day").parquet(layout.rejected_listings)
-    back = spark.read.parquet(layout.rejected_listings)
+    back = spark.read.schema(rejected.schema).parquet(layout.rejected_listings)  # nothing may be rejected
     return back.select("snapshot_day", "id", "link", "title", "price", "address", "reasons")
 
 
@@ -199,7 +200,7 @@ def _pages(spark: SparkSession, root: str, run_date: dt.date | None = None) -> D
     df = tables.read_table(spark, root, "search_pages")
     if run_date is not None:
         df = df.filter(F.col("run_date") == F.lit(run_date))
-    return tables.spread(df)
+    return df
 
 
 def page_status(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +230,7 @@ def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_pages_status(spark: SparkSession, root: str) -> DataFrame:
-    pages = tables.spread(tables.read_table(spark, root, "pages"))
+    pages = tables.read_table(spark, root, "pages")
     return extraction.page_status(pages).select("page_id", "is_blocked", "n_cards", "cards")
 
 
@@ -315,7 +316,9 @@ def daily_market_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_backfill(spark: SparkSession, root: str) -> DataFrame:
     layout = _layout(spark, "silver_backfill")
-    backfill.silver_backfill(spark, _snapshots(spark, root), layout)
+    built = backfill.silver_backfill(spark, _snapshots(spark, root), layout)
+    if not built.passed_days:
+        return built.rows
     return snapshots.read_silver(spark, layout.silver).select("snapshot_day", *schemas.SILVER_COLUMNS)
 
 
@@ -349,8 +352,16 @@ def daily_run_day(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- marts
 
+def _rebuilt(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write the whole mart, stamped with the time of the run, and return its rows."""
+    path = _layout(spark, name).mart(name)
+    stamped = marts.stamp(rows, dt.datetime.now().replace(microsecond=0))
+    stamped.write.mode("overwrite").parquet(path)
+    return spark.read.schema(stamped.schema).parquet(path).select(rows.columns)
+
+
 def district_current(spark: SparkSession, root: str) -> DataFrame:
-    return marts.district_current(_history(spark, root))
+    return _rebuilt(spark, "dm_district_current", marts.district_current(_history(spark, root)))
 
 
 def district_current_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -358,18 +369,19 @@ def district_current_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metro_current(spark: SparkSession, root: str) -> DataFrame:
-    return marts.metro_current(_history(spark, root))
+    return _rebuilt(spark, "dm_metro_current", marts.metro_current(_history(spark, root)))
 
 
 def price_drops(spark: SparkSession, root: str) -> DataFrame:
-    return marts.price_drops(_history(spark, root))
+    return _rebuilt(spark, "dm_price_drops", marts.price_drops(_history(spark, root)))
 
 
 def district_history_range(spark: SparkSession, root: str) -> DataFrame:
     layout = _layout(spark, "district_history_range")
     rows = marts.district_history_range(_history(spark, root), RANGE_FIRST, RANGE_LAST)
-    warehouse.replace_partitions(rows, layout.district_history, "report_date")
-    return warehouse.read_partitioned(spark, layout.district_history).select(
+    dates = [RANGE_FIRST + dt.timedelta(days=n) for n in range((RANGE_LAST - RANGE_FIRST).days + 1)]
+    warehouse.replace_partitions(rows, layout.district_history, "report_date", dates)
+    return warehouse.read_partitioned(spark, layout.district_history, rows.schema).select(
         "report_date", "okrug", "district", "total_flats", "avg_price_per_meter", "median_price_per_meter"
     )
 
@@ -378,16 +390,23 @@ def district_history_range_approx(spark: SparkSession, root: str) -> DataFrame:
     return marts.district_history_range(_history(spark, root), RANGE_FIRST, RANGE_LAST, approx=True)
 
 
+def flat_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    return market_reports.flat_lifetimes(_history(spark, root), HISTORY_REPORT_DAY)
+
+
+def station_walk_premium(spark: SparkSession, root: str) -> DataFrame:
+    return market_reports.station_walk_premium(_history(spark, root))
+
+
 def snapshot_district_stats(spark: SparkSession, root: str) -> DataFrame:
     return marts.snapshot_district_stats(_stage(spark, root, DEFAULT_DAY))
 
 
 def mart_table_reload(spark: SparkSession, root: str) -> DataFrame:
-    layout = _layout(spark, "mart_table_reload")
     started = dt.datetime.now().replace(microsecond=0)
     rows = marts.stamp(marts.district_current(_history(spark, root)), started)
-    name = "dm_district_current_" + layout.root.rsplit("-", 1)[-1]
-    return warehouse.refresh_table(rows, name, f"{layout.tables}/dm_district_current")
+    name = "dm_district_current"
+    return warehouse.refresh_table(rows, name, f"{session.warehouse_root(spark)}/tables/{name}")
 
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -410,7 +429,7 @@ def training_dataset_export(spark: SparkSession, root: str) -> DataFrame:
     layout = _layout(spark, "training_dataset_export")
     path = warehouse.write_dataset(model.history_features(_history(spark, root)), layout.datasets, MODEL_DAY,
                                    "flat_hash", ["flat_hash"])
-    return spark.read.parquet(path).select(*schemas.FEATURE_COLUMNS)
+    return warehouse.read_dataset(spark, path).select(*schemas.FEATURE_COLUMNS)
 
 
 def encode_features(spark: SparkSession, root: str) -> DataFrame:

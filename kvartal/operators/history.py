@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from kvartal import config, schemas
 from kvartal.functions.rounding import percent_half_away
+from kvartal.functions.wall_clock import wall_clock
 
 
 def _open_end() -> Column:
-    return F.lit(config.OPEN_END).cast("timestamp_ntz")
+    return wall_clock(config.OPEN_END)
 
 
 def active_flats(history: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def active_flats(history: DataFrame) -> DataFrame:
 
 def alive_between(day_start: dt.datetime, day_end: dt.datetime) -> Column:
     """Versions with date(effective_from) <= day < date(effective_to), as bare bounds."""
-    return (F.col("effective_from") < F.lit(day_end).cast("timestamp_ntz")) & (
-        F.col("effective_to") >= F.lit(day_end).cast("timestamp_ntz")
+    return (F.col("effective_from") < wall_clock(day_end)) & (
+        F.col("effective_to") >= wall_clock(day_end)
     )
 
 
@@ -116,7 +117,7 @@ def close_missing(history: DataFrame, stage: DataFrame, key: str = "flat_hash",
     _require_rows(stats)
     gone = active_flats(history).join(stage.select(key), key, "left_anti")
     return gone.withColumns(
-        {"effective_to": F.lit(stats.max_parsed_at).cast("timestamp_ntz"), "is_active": F.lit(False)}
+        {"effective_to": wall_clock(stats.max_parsed_at), "is_active": F.lit(False)}
     ).select(*history.columns)
 
 
@@ -198,7 +199,7 @@ def merge_rows(active: DataFrame, stage: DataFrame, stats: StageStats, id_base:
     in_a = F.col(f"a_{key}").isNotNull()
     in_s = F.col(f"s_{key}").isNotNull()
     changed = in_a & in_s & _tracked_differs("a_", "s_", tracked)
-    snapshot_end = F.lit(stats.max_parsed_at).cast("timestamp_ntz")
+    snapshot_end = wall_clock(stats.max_parsed_at)
 
     def from_active(effective_to: Column, is_active: Column, kind: str) -> Column:
         cols = {c: F.col(f"a_{c}") for c in schemas.HISTORY_COLUMNS}
@@ -289,7 +290,7 @@ def merge_days(history: DataFrame, stages: DataFrame, snapshot_ends: list[dt.dat
     row_cols = schemas.HISTORY_COLUMNS
     obs = _observations(history, stages, n, key)
     w = Window.partitionBy(key).orderBy("_i")
-    ends = F.array(*[F.lit(t).cast("timestamp_ntz") for t in snapshot_ends])
+    ends = F.array(*[wall_clock(t) for t in snapshot_ends])
     close_at = (
         F.when(F.col("_i") == n, _open_end())
         .when(F.col("_next_i") == F.col("_i") + 1, F.col("_next_from"))
@@ -363,51 +364,3 @@ def merge_day_changes(history: DataFrame, stages: DataFrame, n: int, key: str =
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("new_flats", "relisted", "repriced", "delisted", "unchanged", "active_after")],
     )
-
-
-# Reference SQL (DuckDB) for testing the selections over ``flat_versions``.
-ACTIVE_FLATS_SQL = "SELECT * FROM flat_versions WHERE is_active"
-
-FLATS_AS_OF_SQL = """
-SELECT * FROM flat_versions
-WHERE effective_from::DATE <= DATE '2026-02-15' AND DATE '2026-02-15' < effective_to::DATE
-"""
-
-LATEST_VERSION_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY flat_hash ORDER BY effective_to DESC, effective_from DESC) AS rn
-    FROM flat_versions WHERE metro_min IS NOT NULL
-) WHERE rn = 1
-"""
-
-PRICE_CHANGES_SQL = """
-SELECT flat_hash, effective_from, old_price, new_price, new_price - old_price AS change_abs,
-       (sign(new_price - old_price) * ((abs(new_price - old_price)::HUGEINT * 20000 + old_price) // (2 * old_price)) / 100)::DECIMAL(12,2)
-           AS change_percent,
-       prev_to < effective_from AS relisted, is_active
-FROM (
-    SELECT flat_hash, effective_from, is_active, price AS new_price,
-           lag(price) OVER w AS old_price, lag(effective_to) OVER w AS prev_to
-    FROM flat_versions WINDOW w AS (PARTITION BY flat_hash ORDER BY effective_from, id)
-)
-WHERE old_price IS NOT NULL
-"""
-
-
-def _stage_sql() -> str:
-    from kvartal.operators.quality import stage_sql
-
-    return stage_sql("2026-03-01")
-
-
-CLOSE_MISSING_SQL = _stage_sql() + """
-SELECT v.* REPLACE ((SELECT max(parsed_at) FROM stage) AS effective_to, false AS is_active)
-FROM flat_versions v
-WHERE v.is_active AND v.flat_hash NOT IN (SELECT flat_hash FROM stage)
-"""
-
-CLOSE_CHANGED_SQL = _stage_sql() + """
-SELECT v.* REPLACE (s.parsed_at AS effective_to, false AS is_active)
-FROM flat_versions v JOIN stage s ON v.flat_hash = s.flat_hash
-WHERE v.is_active AND v.price <> s.price
-"""

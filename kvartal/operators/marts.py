@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kvartal import config
 from kvartal.functions.rounding import mean_half_away, percent_half_away, price_per_meter_double, price_per_meter_exact
+from kvartal.functions.wall_clock import wall_clock
 from kvartal.operators.history import active_flats, alive_between
 from kvartal.operators.quantiles import exact_median, join_on_groups
 
@@ -129,8 +130,8 @@ def versions_by_date(history: DataFrame, first: dt.date, last: dt.date) -> DataF
     end_bound = dt.datetime.combine(first + dt.timedelta(days=1), dt.time())
     start_bound = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
     candidates = history.filter(
-        (F.col("effective_from") < F.lit(start_bound).cast("timestamp_ntz"))
-        & (F.col("effective_to") >= F.lit(end_bound).cast("timestamp_ntz"))
+        (F.col("effective_from") < wall_clock(start_bound))
+        & (F.col("effective_to") >= wall_clock(end_bound))
     )
     return candidates.filter(lo <= hi).withColumn("report_date", F.explode(F.sequence(lo, hi)))
 
@@ -172,73 +173,4 @@ def snapshot_district_stats(stage: DataFrame) -> DataFrame:
 
 def stamp(df: DataFrame, updated_at: dt.datetime) -> DataFrame:
     """Add the refresh time ``updated_at`` (one value for the whole run)."""
-    return df.withColumn("updated_at", F.lit(updated_at).cast("timestamp_ntz"))
-
-
-# Reference SQL (DuckDB) for testing the marts over ``flat_versions``. Averages are
-# rounded from exact integer sums (halves away from zero); medians use double quotients
-# and round halves to even.
-_DISTRICT_STATS_SQL = """
-SELECT okrug, district, count(*)::INTEGER AS total_flats,
-       ((2 * sum(price)::HUGEINT + count(*)) // (2 * count(*)))::BIGINT AS avg_price,
-       round(avg(price::DOUBLE / area::DOUBLE))::BIGINT AS avg_price_per_meter,
-       round_even(median(price::DOUBLE / area::DOUBLE), 0)::BIGINT AS median_price_per_meter,
-       min(price) AS min_price, max(price) AS max_price
-FROM {source}
-GROUP BY okrug, district
-"""
-DISTRICT_CURRENT_SQL = _DISTRICT_STATS_SQL.format(source="(SELECT * FROM flat_versions WHERE is_active)")
-
-METRO_CURRENT_SQL = """
-SELECT metro_name, count(*)::INTEGER AS total_flats,
-       ((2 * sum(price)::HUGEINT + count(*)) // (2 * count(*)))::BIGINT AS avg_price,
-       round(avg(price::DOUBLE / area::DOUBLE))::BIGINT AS avg_price_per_meter,
-       round_even(median(price::DOUBLE / area::DOUBLE), 0)::BIGINT AS median_price_per_meter,
-       (((200 * sum(metro_min) FILTER (WHERE metro_type = 'walk')::HUGEINT
-          + count(metro_min) FILTER (WHERE metro_type = 'walk'))
-         // (2 * count(metro_min) FILTER (WHERE metro_type = 'walk'))) / 100)::DECIMAL(12,2) AS avg_walking_min
-FROM flat_versions
-WHERE is_active AND metro_name IS NOT NULL
-GROUP BY metro_name
-HAVING count(*) > 20 AND count(metro_min) FILTER (WHERE metro_type = 'walk') > 0
-"""
-
-DISTRICT_HISTORY_DAY_SQL = """
-SELECT DATE '2026-02-28' AS report_date, okrug, district, count(*)::INTEGER AS total_flats,
-       round(avg(price::DOUBLE / area::DOUBLE))::BIGINT AS avg_price_per_meter,
-       round_even(median(price::DOUBLE / area::DOUBLE), 0)::BIGINT AS median_price_per_meter
-FROM flat_versions
-WHERE effective_from::DATE <= DATE '2026-02-28' AND DATE '2026-02-28' < effective_to::DATE
-GROUP BY okrug, district
-"""
-
-DISTRICT_HISTORY_RANGE_SQL = """
-SELECT d.report_date::DATE AS report_date, okrug, district, count(*)::INTEGER AS total_flats,
-       round(avg(price::DOUBLE / area::DOUBLE))::BIGINT AS avg_price_per_meter,
-       round_even(median(price::DOUBLE / area::DOUBLE), 0)::BIGINT AS median_price_per_meter
-FROM flat_versions v
-JOIN (SELECT unnest(generate_series(DATE '2025-10-02', DATE '2026-02-28', INTERVAL 1 DAY)) AS report_date) d
-  ON v.effective_from::DATE <= d.report_date::DATE AND d.report_date::DATE < v.effective_to::DATE
-GROUP BY d.report_date, okrug, district
-"""
-
-PRICE_DROPS_SQL = """
-SELECT flat_hash, link, district, area, rooms_count, old_price, new_price,
-       (((old_price - new_price)::HUGEINT * 20000 + old_price) // (2 * old_price) / 100)::DECIMAL(6,2) AS drop_percent,
-       old_price - new_price AS drop_abs
-FROM (
-    SELECT *, price AS new_price,
-           lag(price, 1, price) OVER (PARTITION BY flat_hash ORDER BY effective_from, id) AS old_price
-    FROM flat_versions
-)
-WHERE is_active AND new_price < old_price AND old_price - new_price > 100000
-"""
-
-
-def _snapshot_source() -> str:
-    from kvartal.operators.quality import stage_sql
-
-    return stage_sql("2026-03-01")
-
-
-SNAPSHOT_DISTRICT_STATS_SQL = _snapshot_source() + _DISTRICT_STATS_SQL.format(source="stage")
+    return df.withColumn("updated_at", wall_clock(updated_at))

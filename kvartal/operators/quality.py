@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvartal import config, schemas
+from kvartal.functions.wall_clock import wall_clock
 
 
 class GateFailed(RuntimeError):
@@ -246,7 +247,7 @@ def history_constraint_violations(history: DataFrame) -> DataFrame:
             "_min_start_after": F.min("effective_from").over(after),
         }
     )
-    open_end = F.lit(config.OPEN_END).cast("timestamp_ntz")
+    open_end = wall_clock(config.OPEN_END)
     rules = (
         [("required", _any_null(required))]
         + _length_rules()
@@ -264,83 +265,3 @@ def history_constraint_violations(history: DataFrame) -> DataFrame:
     )
     flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
     return rule_counts(df.withColumn("violations", F.filter(flagged, lambda x: x.isNotNull())), HISTORY_RULES)
-
-
-# Reference SQL (DuckDB) for testing the profiles over ``listing_snapshots``.
-_RAW_PROFILE_COLUMNS = """
-       count(*)::BIGINT AS total_rows, count(DISTINCT id)::BIGINT AS unique_ids,
-       count_if(price IS NOT NULL AND price <> '')::BIGINT AS valid_prices,
-       count_if(address IS NOT NULL AND address <> '')::BIGINT AS valid_addresses,
-       count_if(metro IS NOT NULL AND metro <> '')::BIGINT AS valid_metro,
-       count_if(description IS NOT NULL AND description <> '')::BIGINT AS valid_description"""
-RAW_PROFILE_SQL = f"SELECT {_RAW_PROFILE_COLUMNS} FROM listing_snapshots WHERE snapshot_day = DATE '2026-03-01'"
-RAW_PROFILE_BY_DAY_SQL = f"SELECT snapshot_day, {_RAW_PROFILE_COLUMNS} FROM listing_snapshots GROUP BY snapshot_day"
-
-_OKRUG_LIST_SQL = ", ".join(f"'{o}'" for o in config.OKRUGS)
-_RULE_COLUMNS_SQL = f"""
-      coalesce(length(flat_hash) > 32, false) AS flat_hash_length,
-      coalesce(length(title) > 100, false) AS title_length,
-      coalesce(length(district) > 100, false) AS district_length,
-      coalesce(length(metro_name) > 100, false) AS metro_name_length,
-      coalesce(length(city) > 50, false) AS city_length,
-      coalesce(okrug NOT IN ({_OKRUG_LIST_SQL}), false) AS okrug_domain,
-      coalesce(metro_type NOT IN ('walk', 'transport'), false) AS metro_type_domain,
-      coalesce(price <= 0, false) AS price_positive,
-      coalesce(floor > total_floors, false) AS floor_order"""
-
-
-def stage_sql(day: str) -> str:
-    """WITH-clause defining ``flagged`` (stage rows of ``day`` with one flag per rule) and
-    ``stage`` (the accepted rows), on top of the cleaning reference SQL."""
-    from kvartal.operators.cleaning import PARSED_LISTINGS_SQL
-
-    return PARSED_LISTINGS_SQL + f"""
-, silver AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY flat_hash ORDER BY parsed_at DESC NULLS LAST, id DESC NULLS LAST) AS rn
-        FROM valid WHERE snapshot_day = DATE '{day}') WHERE rn = 1
-), flagged AS (
-    SELECT *,
-      (flat_hash IS NULL OR link IS NULL OR title IS NULL OR price IS NULL OR is_apartament IS NULL
-       OR is_studio IS NULL OR area IS NULL OR rooms_count IS NULL OR floor IS NULL OR total_floors IS NULL
-       OR is_new_moscow IS NULL OR address IS NULL OR city IS NULL OR okrug IS NULL OR parsed_at IS NULL) AS required,
-      {_RULE_COLUMNS_SQL},
-      count(*) OVER (PARTITION BY flat_hash) > 1 AS one_row_per_flat
-    FROM silver
-), stage AS (
-    SELECT * FROM flagged
-    WHERE NOT (required OR flat_hash_length OR title_length OR district_length OR metro_name_length
-               OR city_length OR okrug_domain OR metro_type_domain OR price_positive OR floor_order OR one_row_per_flat)
-)
-"""
-
-
-def _rule_counts_sql(source: str, rules: list[str]) -> str:
-    counts = ", ".join(f"count_if({r})::BIGINT AS {r}" for r in rules)
-    return f"SELECT rule, n_rows FROM (SELECT {counts} FROM {source}) UNPIVOT (n_rows FOR rule IN ({', '.join(rules)}))"
-
-
-STAGE_CONSTRAINT_VIOLATIONS_SQL = stage_sql("2026-03-26") + _rule_counts_sql("flagged", STAGE_RULES)
-
-SILVER_PROFILE_SQL = stage_sql("2026-03-01") + """
-SELECT count(*)::BIGINT AS total_rows, count(DISTINCT district)::BIGINT AS all_districts,
-       count(DISTINCT okrug)::BIGINT AS okrugs, min(area) AS min_area, max(area) AS max_area, min(price) AS min_price
-FROM silver
-"""
-
-HISTORY_CONSTRAINT_VIOLATIONS_SQL = f"""
-WITH flagged AS (
-    SELECT v.*,
-      (id IS NULL OR flat_hash IS NULL OR link IS NULL OR title IS NULL OR price IS NULL OR is_apartament IS NULL
-       OR is_studio IS NULL OR area IS NULL OR rooms_count IS NULL OR floor IS NULL OR total_floors IS NULL
-       OR is_new_moscow IS NULL OR address IS NULL OR city IS NULL OR okrug IS NULL OR effective_from IS NULL
-       OR effective_to IS NULL OR is_active IS NULL) AS required,
-      {_RULE_COLUMNS_SQL},
-      coalesce(is_active AND count_if(is_active) OVER (PARTITION BY flat_hash) > 1, false) AS one_active_per_flat,
-      coalesce(is_active <> (effective_to = TIMESTAMP '9999-12-31 23:59:59'), false) AS active_flag,
-      coalesce(effective_to < effective_from, false) AS interval_order,
-      EXISTS (SELECT 1 FROM flat_versions o WHERE o.flat_hash = v.flat_hash AND o.id <> v.id
-              AND o.effective_from < v.effective_to AND v.effective_from < o.effective_to) AS version_overlap
-    FROM flat_versions v
-)
-""" + _rule_counts_sql("flagged", HISTORY_RULES)

@@ -4,7 +4,7 @@ pages --raw_ingest_day--> raw --silver_build_day--> silver --history_merge_day--
 history --current_marts_refresh / district_history_day / price_model_train_day--> marts, model
 
 Every stage writes its own table, checks what it wrote, and only then appends a
-publication marker; the next stage reads published data only.
+publication marker.
 """
 
 from __future__ import annotations
@@ -45,7 +45,9 @@ def raw_ingest_day(spark: SparkSession, pages: DataFrame, run_date: dt.date, lay
     written = snapshots.read_raw(spark, layout.raw, run_date)
     gate = quality.raw_gate(quality.raw_profile(written))
     failed = quality.failed_errors(gate)
-    if not failed:
+    if failed:
+        snapshots.withdraw(spark, layout.raw, run_date)
+    else:
         snapshots.publish(spark, layout.raw, run_date, path, written.count())
     return RawResult(written, gate, not failed, path)
 
@@ -66,14 +68,21 @@ def silver_gate_for(raw_day: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def silver_build_day(spark: SparkSession, raw_day: DataFrame, day: dt.date, layout: Layout) -> SilverResult:
-    """Clean and deduplicate one day, write its partition, gate it, publish when it passes."""
-    path = snapshots.write_silver(cleaning.build_silver(raw_day), layout.silver, day)
-    written = snapshots.read_silver(spark, layout.silver, day)
-    gate = silver_gate_for(raw_day, written)
+    """Clean and deduplicate one day into a folder of its own, and gate what was written.
+
+    Only a day that passes replaces its silver partition, so a failed rerun leaves the published
+    rows as they were.
+    """
+    built = snapshots.write_silver(cleaning.build_silver(raw_day), layout.silver_attempt(), day)
+    candidate = spark.read.parquet(built)
+    gate = silver_gate_for(raw_day, candidate)
     failed = quality.failed_errors(gate)
-    if not failed:
-        snapshots.publish(spark, layout.silver, day, path, written.count())
-    return SilverResult(written, gate, not failed, failed)
+    if failed:
+        return SilverResult(candidate, gate, False, failed)
+    path = snapshots.write_silver(candidate, layout.silver, day)
+    written = snapshots.read_silver(spark, layout.silver, day)
+    snapshots.publish(spark, layout.silver, day, path, written.count())
+    return SilverResult(written, gate, True, failed)
 
 
 # ---------------------------------------------------------------- history

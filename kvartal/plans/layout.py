@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 
@@ -20,6 +21,10 @@ class Layout:
     def silver(self) -> str:
         return self._p("silver", "listings")
 
+    def silver_attempt(self) -> str:
+        """A new folder for silver rows that haven't passed their gate."""
+        return self._p("silver", "attempts", uuid.uuid4().hex)
+
     @property
     def history(self) -> str:
         return self._p("gold", "history_flats")

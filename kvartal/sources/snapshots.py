@@ -5,8 +5,8 @@
 * silver: ``<root>/snapshot_day=YYYY-MM-DD/`` Parquet.
 
 A day is *published* by appending a marker row to ``<root>/_commits`` once its gate has
-passed; downstream stages read published days only. Markers are only ever appended, so
-a failed or partial run never hides or removes an earlier publication.
+passed. Markers are only ever appended; the latest one of a day counts, and one without a
+path withdraws the day.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def write_silver_days(silver: DataFrame, root: str) -> None:
     """Write many days at once; only the days present in ``silver`` are replaced."""
     (
         silver.select("snapshot_day", *schemas.SILVER_COLUMNS)
-        .repartition("snapshot_day")
+        .repartition("snapshot_day", "flat_hash")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_day")
@@ -69,16 +69,17 @@ def write_silver_days(silver: DataFrame, root: str) -> None:
 
 def read_silver(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Silver rows, of one day when given (partition pruning on ``snapshot_day``)."""
-    df = spark.read.option("basePath", root).parquet(root) if day is None else spark.read.parquet(silver_day_path(root, day))
-    return df
+    if day is not None:
+        return spark.read.parquet(silver_day_path(root, day))
+    return spark.read.option("basePath", root).parquet(root)
 
 
-def publish(spark: SparkSession, root: str, day: dt.date, path: str, rows: int,
+def publish(spark: SparkSession, root: str, day: dt.date, path: str | None, rows: int | None,
             published_at: dt.datetime | None = None) -> None:
     """Append the publication marker of ``day``."""
     when = published_at or dt.datetime.now()
     marker = spark.createDataFrame([(day, when, rows, path)], COMMIT_DDL)
-    marker.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_commits")
+    marker.coalesce(1).write.mode("append").option("ignoreNullFields", False).json(f"{root.rstrip('/')}/_commits")
 
 
 def publish_days(spark: SparkSession, root: str, days: list[tuple[dt.date, str, int]],
@@ -99,5 +100,12 @@ def published_days(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_DDL)
 
 
+def withdraw(spark: SparkSession, root: str, day: dt.date) -> None:
+    """Append a marker without a path: what the day holds now isn't published."""
+    publish(spark, root, day, None, None)
+
+
 def is_published(spark: SparkSession, root: str, day: dt.date) -> bool:
-    return published_days(spark, root).filter(F.col("snapshot_day") == F.lit(day)).limit(1).count() > 0
+    """Whether the latest marker of ``day`` names a path."""
+    latest = published_days(spark, root).filter(F.col("snapshot_day") == F.lit(day)).agg(F.max_by("path", "published_at"))
+    return latest.first()[0] is not None

@@ -17,25 +17,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than that.
-
-    A table stored as one large row group is read by a single task; the CPU-heavy
-    parsing after it then runs on one core. Large inputs (many files or row groups)
-    already come in enough partitions and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def listing_snapshots(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Raw daily cards; one day's rows when ``day`` is given (the filter reaches the scan)."""
     df = read_table(spark, root, "listing_snapshots")
     if day is not None:
         return df.filter(F.col("snapshot_day") == F.lit(day))
-    return spread(df)
+    return df
 
 
 def raw_fields(df: DataFrame) -> DataFrame:

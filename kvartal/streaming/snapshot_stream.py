@@ -74,7 +74,7 @@ def apply_markers(spark: SparkSession, markers: DataFrame, raw: DataFrame, store
         daily.current_marts_refresh(spark, history, layout)
         series = marts.district_history_range(history, result.applied[0], result.applied[-1])
         warehouse.replace_partitions(series.filter(F.col("report_date").isin(result.applied)),
-                                     layout.district_history, "report_date")
+                                     layout.district_history, "report_date", result.applied)
     if result.failed_day is not None:
         report.stopped_at, report.reason = result.failed_day, result.failure
         raise StreamStopped(result.failure or "gate failed")
