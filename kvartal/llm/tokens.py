@@ -13,6 +13,7 @@ from kvartal.llm.shared import worker_cache
 CACHED_PIECES = 1_000_000
 
 _SPACE_RUN = re.compile(r" \s")
+_MARKS = frozenset(".,;:!?")
 
 
 class _Words(dict):
@@ -30,17 +31,31 @@ class _Words(dict):
         return ids
 
 
+class _Letters(dict):
+    """The characters that stand for each letter's bytes."""
+
+    def __init__(self, split: Callable[[str], list]):
+        self.split = split
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = self.split(chr(letter))[0][0]
+        return self[letter]
+
+
 class _Pieces(dict):
     """Ids of what stands between two spaces, with the space before it."""
 
     def __init__(self, words: _Words, split: Callable[[str], list]):
-        self.words, self.split = words, split
+        self.words, self.split, self.letters = words, split, _Letters(split)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > CACHED_PIECES:
             self.clear()
-        if piece.isascii() and piece.isalpha():  # one word for any such tokenizer
-            ids = self.words["Ġ" + piece]
+        # Letters are one word, and a mark after them another, for any such tokenizer.
+        if piece.isalpha():
+            ids = self.words["Ġ" + piece.translate(self.letters)]
+        elif piece[-1:] in _MARKS and piece[:-1].isalpha():
+            ids = self.words["Ġ" + piece[:-1].translate(self.letters)] + self.words[piece[-1]]
         else:
             ids = b"".join([self.words[word] for word, _ in self.split(" " + piece)])
         self[piece] = ids
