@@ -31,7 +31,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9, seed: int = 5) -
     neighbours, and each is compared with the ``NEIGHBOURS`` next. Verified pairs of all passes make
     the components. ``n_links`` then counts all vectors of the component with at least
     ``least_cosine``, so the window puts no limit on it. At the threshold a pair among a million
-    distinct vectors has a chance of about 1 in 30 to be missed by all passes, at a cosine of 0.98
+    distinct vectors has a chance of about 1 in 20 to be missed by all passes, at a cosine of 0.98
     none to speak of.
 
     Equal vectors are one vector with a weight. Members of a component close enough to its first
