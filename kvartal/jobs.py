@@ -4,13 +4,14 @@ Each job reads the pipeline's input tables (``listing_snapshots``, ``search_page
 ``flat_versions``, ``search_urls``, ``snapshot_commits``, ``pages``) from
 ``tables_root``, runs one stage or operator with its default parameters, and returns the
 result. Jobs that publish tables write under a fresh run folder of the session's
-warehouse (see ``kvartal.session``), so runs never interfere with each other.
+warehouse (see ``kvartal.session``), so runs never interfere with each other. The marker
+stream keeps its tables and goes on from them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import lru_cache
+import hashlib
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
@@ -32,6 +33,7 @@ HISTORY_REPORT_DAY = dt.date(2026, 2, 28)
 RUN_DATE = dt.date(2026, 3, 29)
 RANGE_FIRST = dt.date(2025, 10, 2)
 RANGE_LAST = dt.date(2026, 2, 28)
+ROLLBACK_DAY = dt.date(2026, 1, 31)
 MODEL_DAY = dt.date(2026, 2, 28)
 
 # Tree settings of the registered jobs: up to 4,000 depth-8 trees at rate 0.05, stopping
@@ -299,7 +301,17 @@ def history_merge_day(spark: SparkSession, root: str) -> DataFrame:
     silver = daily.silver_build_day(spark, _raw_day(spark, root, DEFAULT_DAY), DEFAULT_DAY, layout)
     if not silver.published:
         raise quality.GateFailed("silver", silver.failed)
-    return daily.history_merge_day(spark, store, silver.rows, DEFAULT_DAY, layout).history
+    merged = daily.history_merge_day(spark, store, silver.rows, DEFAULT_DAY, layout)
+    if merged.failed:
+        raise quality.GateFailed("merge_reconcile", merged.failed)
+    return merged.history
+
+
+def history_rollback(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history after it was taken back to the end of a day."""
+    store = daily.new_store(spark, _layout(spark, "history_rollback"), tables.table_path(root, "flat_versions"))
+    store.rollback(ROLLBACK_DAY)
+    return store.history()
 
 
 def history_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -323,7 +335,9 @@ def silver_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_stream_apply(spark: SparkSession, root: str) -> DataFrame:
-    layout = _layout(spark, "snapshot_stream_apply")
+    """History after all markers; each folder of tables has one lasting history, which a rerun resumes."""
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    layout = Layout(f"{session.warehouse_root(spark)}/streams/{name}")
     store = daily.new_store(spark, layout, tables.table_path(root, "flat_versions"))
     snapshot_stream.snapshot_stream_apply(
         spark, root, "snapshot_commits.parquet", _snapshots(spark, root), store, layout,
@@ -394,6 +408,10 @@ def flat_lifetimes(spark: SparkSession, root: str) -> DataFrame:
     return market_reports.flat_lifetimes(_history(spark, root), HISTORY_REPORT_DAY)
 
 
+def district_time_on_market(spark: SparkSession, root: str) -> DataFrame:
+    return market_reports.district_time_on_market(_history(spark, root), HISTORY_REPORT_DAY)
+
+
 def station_walk_premium(spark: SparkSession, root: str) -> DataFrame:
     return market_reports.station_walk_premium(_history(spark, root))
 
@@ -439,7 +457,6 @@ def encode_features(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select("flat_hash", "split", vector_to_array("features").alias("features"))
 
 
-@lru_cache(maxsize=4)
 def _trained(spark: SparkSession, root: str) -> daily.ModelResult:
     layout = _layout(spark, "price_model_train_day")
     return daily.price_model_train_day(spark, _history(spark, root), MODEL_DAY, layout, JOB_TREES)

@@ -50,6 +50,16 @@ def flats_as_of(history: DataFrame, day: dt.date) -> DataFrame:
     return history.filter(alive_between(dt.datetime.combine(day, dt.time()), next_midnight))
 
 
+def history_as_stood(history: DataFrame, day: dt.date) -> DataFrame:
+    """The history at the end of ``day``: later versions are gone, and those closed since are open."""
+    midnight = wall_clock(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+    reopened = F.col("effective_to") >= midnight
+    return history.filter(F.col("effective_from") < midnight).withColumns({
+        "effective_to": F.when(reopened, _open_end()).otherwise(F.col("effective_to")),
+        "is_active": reopened | F.col("is_active"),
+    })
+
+
 def latest_version(history: DataFrame) -> DataFrame:
     """Per flat with a metro time, its version with the greatest ``effective_to``."""
     w = Window.partitionBy("flat_hash").orderBy(F.col("effective_to").desc(), F.col("effective_from").desc())

@@ -51,6 +51,55 @@ def flat_lifetimes(history: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
+def district_time_on_market(history: DataFrame, day: dt.date) -> DataFrame:
+    """How many days a flat typically stays listed in each district, by the Kaplan-Meier median.
+
+    A listing is an unbroken run of dates on the market up to ``day``. Those still on the market count
+    as lasting at least that long. Listings that begin on the first date of the history are left out,
+    as they may have begun earlier.
+    """
+    began = history.agg(F.min(F.to_date("effective_from"))).first()[0]
+    midnight = wall_clock(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+    last = F.least(F.date_sub(F.to_date("effective_to"), 1), F.lit(day))
+    in_order = Window.partitionBy("flat_hash").orderBy("effective_from", "id")
+    spans = (
+        history.where(F.col("effective_from") < midnight)
+        .select(
+            "flat_hash", "id", "effective_from", "okrug", "district",
+            F.to_date("effective_from").alias("first"), last.alias("last"),
+        )
+        .where("first <= last")
+        .withColumn("seen_to", F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("starts", F.col("seen_to").isNull() | (F.col("first") > F.date_add("seen_to", 1)))
+        .withColumn("listing", F.count_if("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    # Of the versions on the first date, the latest one says where the flat is.
+    earliest_date = -F.unix_date("first")
+    place = F.max_by(F.struct("okrug", "district"), F.struct(earliest_date, "effective_from", "id"))
+    listings = spans.groupBy("flat_hash", "listing").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), place.alias("place")
+    )
+    lengths = (
+        listings.where(F.col("first") > F.lit(began))
+        .groupBy("place.okrug", "place.district", (F.datediff("last", "first") + 1).cast("long").alias("length"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("last") < F.lit(day)).alias("ended"))
+    )
+    # At most one row for each length.
+    by_length = Window.partitionBy("okrug", "district").orderBy("length")
+    at_risk = F.sum("n").over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    left = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_length.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        lengths.withColumn("at_risk", at_risk)
+        .withColumn("left", left)
+        .groupBy("okrug", "district")
+        .agg(
+            F.sum("n").alias("listings"),
+            F.sum("ended").alias("ended"),
+            F.min(F.when(F.col("left") <= 0.5 + 1e-9, F.col("length"))).alias("median_days"),
+        )
+    )
+
+
 def station_walk_premium(history: DataFrame) -> DataFrame:
     """Median price per m² by walking time to each station, against the station's farthest band."""
     number, name = F.lit(len(WALK_BANDS) - 1), F.lit(WALK_BANDS[-1][1])

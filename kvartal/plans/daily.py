@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal import schemas
 from kvartal.operators import cleaning, extraction, history as hist, marts, model, quality
 from kvartal.plans.layout import Layout
 from kvartal.sources import snapshots, warehouse
@@ -92,8 +91,9 @@ class MergeResult:
     history: DataFrame
     reconcile: DataFrame
     set_aside: DataFrame
-    version: Version
+    version: Version | None
     kinds: dict
+    failed: list[str]
 
 
 RECONCILE_DDL = (
@@ -116,7 +116,8 @@ def history_merge_day(spark: SparkSession, store: HistoryStore, silver: DataFram
     Refused (history unchanged) for an empty stage or a day before the history's latest
     date. Stage rows breaking a warehouse rule are set aside (written to quarantine) and
     count as absent. The new version is written, reconciled from what was written
-    (stage rows == active rows), and committed only when that holds.
+    (stage rows == active rows), and committed only when that holds. Otherwise the result
+    names the failed checks, has no version, and its history is the one before the merge.
     """
     prev = store.current()
     if prev.last_date is not None and day < prev.last_date:
@@ -138,19 +139,19 @@ def history_merge_day(spark: SparkSession, store: HistoryStore, silver: DataFram
     max_id = max([m for (_, m) in counts.values() if m is not None] + [prev.next_id - 1])
     kinds = {k: n for (_, k), (n, _) in counts.items()}
     delisted = kinds.get(hist.KIND_DELISTED, 0)
-    passed = stats.rows == n_active
+    failed = [] if stats.rows == n_active else ["active_after_merge"]
     fraction = delisted / prev.n_active if prev.n_active else None
     if max_delisted_fraction is not None and fraction is not None and fraction > max_delisted_fraction:
-        passed = False
+        failed.append("delisted_fraction")
     reconcile = spark.createDataFrame(
-        [(stats.rows, n_active, n_active + prev.n_closed_total + n_closed, delisted, fraction, passed)],
+        [(stats.rows, n_active, n_active + prev.n_closed_total + n_closed, delisted, fraction, not failed)],
         RECONCILE_DDL,
     )
-    if not passed:
-        raise quality.GateFailed("merge_reconcile", ["total_in_stage != active_after_merge"])
+    if failed:
+        return MergeResult(store.history(prev), reconcile, set_aside, None, kinds, failed)
     last = max([d for d in (prev.last_date, stats.last_date) if d is not None], default=None)
     version = store.commit(prev, folder, n_active, n_closed, max_id + 1, last, day)
-    return MergeResult(store.history(version), reconcile, set_aside, version, kinds)
+    return MergeResult(store.history(version), reconcile, set_aside, version, kinds, failed)
 
 
 def new_store(spark: SparkSession, layout: Layout, base_history_path: str) -> HistoryStore:
@@ -217,9 +218,8 @@ class ModelResult:
 def price_model_train_day(spark: SparkSession, history: DataFrame, day: dt.date, layout: Layout,
                           settings: model.TreeSettings = model.TreeSettings()) -> ModelResult:
     """Dated training set -> boosted trees -> held-out metrics -> gate -> stored model."""
-    features = model.history_features(history)
+    features = model.history_features(history).persist()
     warehouse.write_dataset(features, layout.datasets, day, "flat_hash", ["flat_hash"])
-    features = features.persist()
     split = model.train_test_split(features).persist()
     fitted = model.train_price_model(split, settings)
     evaluated = model.evaluate_model(fitted, split).persist()
@@ -257,8 +257,10 @@ def daily_run_day(spark: SparkSession, pages: DataFrame, day: dt.date, layout: L
     done("silver", "published", layout.silver)
     try:
         merged = history_merge_day(spark, store, silver.rows, day, layout)
-    except (DayOutOfOrder, hist.EmptyStage, quality.GateFailed) as exc:
+    except (DayOutOfOrder, hist.EmptyStage) as exc:
         return done("history", "failed", str(exc))
+    if merged.failed:
+        return done("history", "failed", ",".join(merged.failed))
     done("history", "published", f"version {merged.version.version}")
     current_marts_refresh(spark, merged.history, layout)
     done("marts", "published", ",".join(MART_NAMES))
@@ -268,7 +270,3 @@ def daily_run_day(spark: SparkSession, pages: DataFrame, day: dt.date, layout: L
     if not trained.published:
         return done("model", "failed", ",".join(quality.failed_errors(trained.gate)))
     return done("model", "published", trained.model_path or "")
-
-
-def history_columns(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.HISTORY_COLUMNS)

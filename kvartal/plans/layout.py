@@ -56,6 +56,10 @@ class Layout:
     def metrics(self) -> str:
         return self._p("monitoring", "run_metrics")
 
+    @property
+    def day_reports(self) -> str:
+        return self._p("monitoring", "day_reports")
+
     @property
     def tables(self) -> str:
         return self._p("tables")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kvartal.operators import marts
 from kvartal.plans import backfill, daily
+from kvartal.plans.day_reports import report_days
 from kvartal.plans.layout import Layout
 from kvartal.sources import warehouse
 from kvartal.sources.history_store import HistoryStore
@@ -55,7 +56,7 @@ def apply_markers(spark: SparkSession, markers: DataFrame, raw: DataFrame, store
     rows = markers.select("commit_id", "snapshot_day", "status").orderBy("commit_id").collect()
     current = store.current()
     last = current.day or current.last_date
-    days = []
+    days, skipped = [], len(report.skipped)
     for r in rows:
         day = r["snapshot_day"]
         if r["status"] != "success":
@@ -65,6 +66,7 @@ def apply_markers(spark: SparkSession, markers: DataFrame, raw: DataFrame, store
         else:
             days.append(day)
             last = day
+    report_days(spark, layout, "marker_stream", [(d, "skipped", why) for _, d, why in report.skipped[skipped:]])
     if not days:
         return
     result = backfill.history_backfill(spark, raw, store, layout, days=days)

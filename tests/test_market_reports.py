@@ -1,8 +1,12 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from kvartal import schemas
 from kvartal.operators import market_reports
+from kvartal.operators.history import flats_as_of
+from kvartal.sources.history_store import HistoryStore
 
 OPEN = "9999-12-31 23:59:59"
 
@@ -46,3 +50,39 @@ def test_walk_premium(spark):
         ("6-10", 1, 100_000, Decimal("11.11")),
         ("16+", 2, 90_000, Decimal("0.00")),
     }
+
+
+def test_time_on_market(spark):
+    rows = [
+        (1, "z", 1, "2026-01-01 09:00", "2026-01-09 09:00", 5, "walk"),  # may have been listed before
+        (2, "a", 1, "2026-01-02 09:00", "2026-01-04 09:00", 5, "walk"),  # 2 days
+        (3, "a", 1, "2026-01-06 09:00", "2026-01-07 09:00", 5, "walk"),  # 3 days, as it is repriced
+        (4, "a", 2, "2026-01-07 09:00", "2026-01-09 09:00", 5, "walk"),
+        (5, "b", 1, "2026-01-07 09:00", OPEN, 5, "walk"),  # 4 days so far
+        (6, "n", 1, "2026-01-05 09:00", OPEN, 5, "walk"),  # without district
+        (7, "b", 1, "2026-01-12 09:00", OPEN, 5, "walk"),  # later than the day
+    ]
+    versions = history(spark, rows).withColumn("district", F.when(F.col("flat_hash") != "n", "Арбат"))
+    got = {r["district"]: tuple(r)[2:] for r in market_reports.district_time_on_market(versions, dt.date(2026, 1, 10)).collect()}
+    assert got == {"Арбат": (3, 2, 3), None: (1, 0, None)}
+
+
+def test_rollback_is_a_new_version_that_later_merges_go_on_from(spark, tmp_path):
+    rows = [
+        (1, "a", 1, "2026-01-01 09:00", "2026-01-05 09:00", 5, "walk"),
+        (2, "a", 2, "2026-01-05 09:00", OPEN, 5, "walk"),
+        (3, "b", 1, "2026-01-01 09:00", "2026-01-03 09:00", 5, "walk"),
+        (4, "c", 1, "2026-01-03 23:59:59", "2026-01-04 00:00:00", 5, "walk"),
+    ]
+    base = f"{tmp_path}/base"
+    history(spark, rows).fillna(False, ["is_active"]).write.parquet(base)
+    store = HistoryStore(spark, f"{tmp_path}/store")
+    store.initialise(base)
+    day = dt.date(2026, 1, 3)
+    for _ in range(2):  # twice gives the same
+        store.rollback(day)
+        found = HistoryStore(spark, f"{tmp_path}/store")
+        kept = {r["id"]: (str(r["effective_to"]), r["is_active"]) for r in found.history().collect()}
+        assert kept == {1: (OPEN, True), 3: ("2026-01-03 09:00:00", False), 4: (OPEN, True)}
+    assert found.current().next_id == 5
+    assert {r["id"] for r in found.active().collect()} == {r["id"] for r in flats_as_of(history(spark, rows), day).collect()}

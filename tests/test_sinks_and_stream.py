@@ -7,8 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from kvartal import schemas
-from kvartal.operators import marts
+from kvartal.operators import cleaning, marts
 from kvartal.plans import backfill, daily
+from kvartal.plans.day_reports import read_day_reports
 from kvartal.plans.layout import Layout
 from kvartal.sources import snapshots, tables, warehouse
 from kvartal.sources.history_store import HistoryStore
@@ -104,6 +105,21 @@ def test_stream_restart_gives_the_same_history(spark, sf001):
     assert any(reason == "failed attempt" for _, _, reason in rest.skipped)
     final = HistoryStore(spark, f"{root}/history").history()
     assert _summary(final) == _summary(whole.history())
+    told = {(r["snapshot_day"], r["status"]) for r in read_day_reports(spark, Layout(root)).collect()}
+    assert {(dt.date(2026, 3, d), "applied") for d in range(1, 7)} <= told
+    assert "skipped" in {status for _, status in told}
+
+
+def test_merge_that_delists_too_much_is_not_committed(spark, sf001):
+    root, day = _scratch(), dt.date(2026, 3, 1)
+    store = _store(spark, sf001, root)
+    before = store.current()
+    raw = tables.listing_snapshots(spark, sf001, day).drop("snapshot_day")
+    silver = cleaning.build_silver(raw)
+    merged = daily.history_merge_day(spark, store, silver, day, Layout(root), max_delisted_fraction=0.0)
+    assert merged.failed == ["delisted_fraction"]
+    assert merged.reconcile.first()["passed"] is False
+    assert HistoryStore(spark, f"{root}/history").current() == before
 
 
 def test_batched_equals_day_by_day_on_real_days(spark, sf001):
