@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("v").alias("node"), F.col("u").alias("component")).union(smallest)
         before = state
         both = edges.union(edges.select("u", "v")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+        # Stored, as adaptive execution splits a skewed key only where both sides come straight from a shuffle.
+        least = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("least")), "least")
         large = both.where("other > node").join(least, "node").select(F.col("other").alias("v"), F.col("least").alias("u"))
         large = large.distinct()
         root = large.groupBy("v").agg(F.min("u").alias("root"))
