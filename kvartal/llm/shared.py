@@ -149,7 +149,7 @@ def per_group(
                 out = work(held[0].column(key)[0].as_py(), pa.Table.from_batches(held))
                 held.clear()
                 if out is not None and out.num_rows:
-                    yield from out.to_batches() if isinstance(out, pa.Table) else [out]
+                    yield from out.to_batches(4096) if isinstance(out, pa.Table) else [out]
 
         for batch in batches:
             if not batch.num_rows:

@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from kvartal.llm.shared import worker_cache
 
-#: Encoded words, and pieces of text, that a worker keeps; when it has more, it starts anew.
-CACHED_PIECES = 1_000_000
+#: Encoded pieces of text, and other words, that a worker keeps (about 150 bytes each); when it has
+#: more, it starts anew.
+CACHED_PIECES = 600_000
 
 _SPACE_RUN = re.compile(r" \s")
 _MARKS = frozenset(".,;:!?")
@@ -24,10 +25,13 @@ class _Words(dict):
         self.tokenize = tokenizer.model.tokenize
         self.packed = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab(True).values()) + 1)]
 
+    def encode(self, word: str) -> bytes:
+        return b"".join([self.packed[t.id] for t in self.tokenize(word)])
+
     def __missing__(self, word: str) -> bytes:
         if len(self) > CACHED_PIECES:
             self.clear()
-        ids = self[word] = b"".join([self.packed[t.id] for t in self.tokenize(word)])
+        ids = self[word] = self.encode(word)
         return ids
 
 
@@ -53,9 +57,9 @@ class _Pieces(dict):
             self.clear()
         # Letters are one word, and a mark after them another, for any such tokenizer.
         if piece.isalpha():
-            ids = self.words["Ġ" + piece.translate(self.letters)]
+            ids = self.words.encode("Ġ" + piece.translate(self.letters))
         elif piece[-1:] in _MARKS and piece[:-1].isalpha():
-            ids = self.words["Ġ" + piece[:-1].translate(self.letters)] + self.words[piece[-1]]
+            ids = self[piece[:-1]] + self.words[piece[-1]]
         else:
             ids = b"".join([self.words[word] for word, _ in self.split(" " + piece)])
         self[piece] = ids
