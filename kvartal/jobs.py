@@ -412,6 +412,10 @@ def district_time_on_market(spark: SparkSession, root: str) -> DataFrame:
     return market_reports.district_time_on_market(_history(spark, root), HISTORY_REPORT_DAY)
 
 
+def district_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return market_reports.district_price_index(_history(spark, root), RANGE_FIRST, RANGE_LAST)
+
+
 def station_walk_premium(spark: SparkSession, root: str) -> DataFrame:
     return market_reports.station_walk_premium(_history(spark, root))
 

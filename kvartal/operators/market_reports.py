@@ -128,3 +128,55 @@ def station_walk_premium(history: DataFrame) -> DataFrame:
             premium.cast("decimal(12,2)").alias("premium_percent"),
         )
     )
+
+
+def district_price_index(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """A daily price-per-m² index of each district that only flats listed before can move.
+
+    It starts at 100 and follows the geometric mean of what repeat flats ask per m² against the last
+    date on which they were listed. A flat counts once a date, by its latest started version. Prices
+    move only on dates when a version begins, so flats aren't expanded by day: changes are summed by
+    district and date, and only those sums run through the calendar.
+    """
+    begins = F.greatest(F.to_date("effective_from"), F.lit(first))
+    ends = F.least(F.to_date("effective_to"), F.lit(last + dt.timedelta(days=1)))
+    versions = history.where("price > 0 and area > 0").select(
+        "flat_hash", "okrug", "district", (F.col("price") / F.col("area").cast("double")).alias("price_per_meter"),
+        begins.alias("begins"), ends.alias("ends"), F.struct("effective_from", "id").alias("started"),
+    ).where("begins < ends")
+    # Between two of its own dates a flat's version stays the same.
+    dates = versions.select("flat_hash", F.explode(F.array("begins", "ends")).alias("date")).distinct()
+    by_flat = Window.partitionBy("flat_hash").orderBy("date")
+    spans = (
+        dates.withColumn("until", F.lead("date").over(by_flat))
+        .join(versions, "flat_hash")
+        .where("begins <= date and date < ends")
+        .groupBy("flat_hash", "date", "until")
+        .agg(F.max_by(F.struct("okrug", "district", "price_per_meter"), "started").alias("version"))
+        .select("flat_hash", "date", "until", "version.*")
+        .withColumn("before", F.lag("price_per_meter").over(by_flat))
+    )
+    change = F.coalesce(F.log(F.col("price_per_meter") / F.col("before")), F.lit(0.0))
+    new = F.col("before").isNull().cast("long")
+    events = F.array(
+        F.struct(F.col("date"), F.lit(1).alias("flats"), new.alias("new"), change.alias("change")),
+        F.struct(F.col("until").alias("date"), F.lit(-1).alias("flats"), F.lit(0).cast("long").alias("new"), F.lit(0.0).alias("change")),
+    )
+    in_order = Window.partitionBy("okrug", "district").orderBy("date")  # at most one row for each date
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    moved = F.coalesce(F.try_divide("change", F.col("flats") - F.col("new")), F.lit(0.0))
+    changes = (
+        spans.select("okrug", "district", F.inline(events))
+        .groupBy("okrug", "district", "date")
+        .agg(F.sum("flats").alias("flats"), F.sum("new").alias("new"), F.sum("change").alias("change"))
+        .withColumn("flats", F.sum("flats").over(so_far))
+        .withColumn("moved", F.when(F.row_number().over(in_order) > 1, moved).otherwise(0.0))
+        .withColumn("price_index", 100 * F.exp(F.sum("moved").over(so_far)))
+        .withColumn("next", F.lead("date").over(in_order))
+        .where("flats > 0")
+    )
+    days = F.explode(F.sequence("date", F.date_sub("next", 1))).alias("report_date")
+    repeat = F.col("flats") - F.when(F.col("report_date") == F.col("date"), F.col("new")).otherwise(0)
+    return changes.select("*", days).select(
+        "report_date", "okrug", "district", repeat.alias("repeat_flats"), "price_index"
+    )

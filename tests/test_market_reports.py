@@ -86,3 +86,17 @@ def test_rollback_is_a_new_version_that_later_merges_go_on_from(spark, tmp_path)
         assert kept == {1: (OPEN, True), 3: ("2026-01-03 09:00:00", False), 4: (OPEN, True)}
     assert found.current().next_id == 5
     assert {r["id"] for r in found.active().collect()} == {r["id"] for r in flats_as_of(history(spark, rows), day).collect()}
+
+
+def test_price_index_moves_only_with_repeat_flats(spark):
+    rows = [
+        (1, "a", 100, "2026-01-01 09:00", "2026-01-03 09:00", 5, "walk"),
+        (2, "a", 200, "2026-01-03 09:00", "2026-01-04 09:00", 5, "walk"),
+        (3, "b", 900, "2026-01-02 09:00", "2026-01-04 09:00", 5, "walk"),  # new flats don't move it
+        (4, "b", 450, "2026-01-06 09:00", OPEN, 5, "walk"),  # back after two dates without any flat
+        (5, "c", 0, "2026-01-01 09:00", OPEN, 5, "walk"),  # no price
+        (6, "b", 1, "2026-01-06 08:00", "2026-01-07 09:00", 5, "walk"),  # started earlier than 4
+    ]
+    index = market_reports.district_price_index(history(spark, rows), dt.date(2026, 1, 1), dt.date(2026, 1, 7))
+    got = {r["report_date"].day: (r["repeat_flats"], round(r["price_index"], 6)) for r in index.collect()}
+    assert got == {1: (0, 100), 2: (1, 100), 3: (2, 141.421356), 6: (1, 70.710678), 7: (1, 70.710678)}
