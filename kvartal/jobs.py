@@ -470,6 +470,10 @@ def price_model_train_day(spark: SparkSession, root: str) -> DataFrame:
     return _trained(spark, root).metrics
 
 
+def market_valuation(spark: SparkSession, root: str) -> DataFrame:
+    return model.market_valuation(_history(spark, root), JOB_TREES)
+
+
 def train_price_model(spark: SparkSession, root: str) -> DataFrame:
     fitted = _trained(spark, root).model
     trees = fitted.stages[-1]
