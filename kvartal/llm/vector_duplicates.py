@@ -1,4 +1,4 @@
-"""Near-duplicate vectors by sorted passes over random projections."""
+"""Near-duplicate vectors by buckets of random projections, each compared in full."""
 
 from __future__ import annotations
 
@@ -14,25 +14,62 @@ from kvartal.llm.components import connected_components, local_components
 from kvartal.llm.shared import per_group, stored
 from kvartal.llm.vectors import as_matrix, usable_vectors
 
-#: Sign bits in a sort key.
-BITS = 62
-#: Sorted passes, each with other projections, and the passes that run in one job.
-PASSES, PASSES_AT_ONCE = 24, 8
-#: Following vectors in the order with which each vector is compared.
-NEIGHBOURS = 64
+#: The chance that a pair at the threshold shares no bucket in any pass, at most.
+MISSED = 1e-4
+#: Most sign bits of a bucket's key, and the passes that run in one job.
+MOST_BITS, PASSES_AT_ONCE = 40, 8
+#: Vectors that tell how full buckets get.
+SAMPLE = 1024
+#: What it costs to send a vector to a bucket, in compared pairs.
+SEND_COST = 2000
+#: Vectors of one block of a bucket; larger buckets are compared block by block.
+BUCKET_BLOCK = 8192
+#: Vectors of a block that are compared with another at once.
+STRIP = 256
 #: Vectors of one block when all vectors of a component have to be compared.
 BLOCK = 512
 
 
+def plan_passes(sample: np.ndarray, n: int, least_cosine: float) -> tuple[int, int]:
+    """The sign bits of a key and the number of passes that find the pairs of ``n`` vectors most cheaply.
+
+    Two vectors agree in a sign with a chance of 1 - angle / pi, whatever lies around them. So the bits
+    alone tell how many passes are needed, and the sample's angles how many pairs share a bucket.
+    Without bits all vectors are in one bucket, and one pass misses nothing.
+    """
+    agree = 1 - np.arccos(np.clip(sample @ sample.T, -1, 1)) / np.pi
+    agree = agree[~np.eye(len(sample), dtype=bool)]
+    linked = 1 - math.acos(least_cosine) / math.pi
+    costs = []
+    for bits in range(MOST_BITS + 1):
+        passes = math.ceil(math.log(MISSED) / math.log(max(1 - linked**bits, 1e-300)))
+        pairs = n * n * float((agree**bits).mean()) if len(agree) else 0.0
+        costs.append((passes * (pairs / 2 + SEND_COST * (n + pairs / BUCKET_BLOCK)), bits, passes))
+    return min(costs)[1:]
+
+
+def spanning_links(matrix: np.ndarray, a: np.ndarray, b: np.ndarray, least_cosine: float) -> np.ndarray:
+    """The smallest row linked to each by the pairs of a row in ``a`` and one in ``b``."""
+    roots = np.arange(len(matrix))
+    for start in range(0, len(a), STRIP):
+        strip, others = a[start : start + STRIP], b[start:] if a is b else b
+        x, y = np.nonzero(matrix[strip] @ matrix[others].T >= least_cosine)
+        x, y = strip[x], others[y]
+        new = roots[x] != roots[y]
+        if new.any():
+            x, y = np.append(x[new], np.arange(len(roots))), np.append(y[new], roots)
+            roots = local_components(len(roots), x, y)
+    return roots
+
+
 def link_vectors(vectors: DataFrame, least_cosine: float = 0.9, seed: int = 5) -> DataFrame:
     """``vec_id, n_links, component_id`` for every row of ``vec_id, embedding``.
 
-    In each pass vectors are sorted by the signs of random projections, so near ones tend to be
-    neighbours, and each is compared with the ``NEIGHBOURS`` next. Verified pairs of all passes make
-    the components. ``n_links`` then counts all vectors of the component with at least
-    ``least_cosine``, so the window puts no limit on it. At the threshold a pair among a million
-    distinct vectors has a chance of about 1 in 20 to be missed by all passes, at a cosine of 0.98
-    none to speak of.
+    In each pass the signs of random projections deal the vectors into buckets, and all vectors of a
+    bucket are compared, large ones block by block. A pair at the threshold has a chance of ``MISSED``
+    to share no bucket, however many other vectors lie close to it, and nearer pairs a smaller one; small tables are
+    one bucket. Linked pairs of all passes make the components, and ``n_links`` counts all vectors
+    of the component with at least ``least_cosine``. A dense group costs up to the square of its size.
 
     Equal vectors are one vector with a weight. Members of a component close enough to its first
     vector are all linked with each other, so a large tight group is counted and not compared.
@@ -62,49 +99,45 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9, seed: int = 5) -
         units.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "distinct-vectors"
     )
 
-    def keys(number: int) -> np.ndarray:
-        return np.random.default_rng([seed, number]).standard_normal((size, BITS))
+    some = distinct.orderBy(F.xxhash64("first")).limit(SAMPLE).select("vector").collect()
+    sample = np.frombuffer(b"".join(r["vector"] for r in some)).reshape(-1, size)
+    bits, n_passes = plan_passes(sample, distinct.count(), least_cosine)
 
-    def sort_keys(batches: Iterator[pa.RecordBatch], passes: range) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch], passes: range) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = np.frombuffer(b"".join(batch.column(0).to_pylist())).reshape(-1, size)
             for number in passes:
-                bits = (matrix @ keys(number) > 0) @ (np.int64(1) << np.arange(BITS, dtype=np.int64))
-                order = [pa.array(np.full(len(bits), number, np.int32)), pa.array(bits)]
-                yield pa.RecordBatch.from_arrays([*order, batch.column(1), batch.column(0)], ["pass", "key", "first", "vector"])
+                signs = matrix @ np.random.default_rng([seed, number]).standard_normal((size, bits)) > 0
+                keys = signs @ (np.int64(1) << np.arange(bits, dtype=np.int64)) + (np.int64(number) << np.int64(MOST_BITS))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(1), batch.column(0)], ["bucket", "first", "vector"])
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare along the order; the last vectors of a batch are carried into the next."""
-        held = None
-        for batch in batches:
-            part = (
-                np.array(batch.column("pass")),
-                np.array(batch.column("first")),
-                np.frombuffer(b"".join(batch.column("vector").to_pylist())).reshape(-1, size),
-            )
-            held = part if held is None else tuple(np.concatenate(x) for x in zip(held, part, strict=True))
-            numbers, ids, matrix = held
-            a, b = [], []
-            for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-                near = np.einsum("ij,ij->i", matrix[:-step], matrix[step:]) >= least_cosine
-                at = np.flatnonzero(near & (numbers[:-step] == numbers[step:]))
-                a.append(at)
-                b.append(at + step)
-            if a:
-                # A spanning tree of what is linked here says as much as all the pairs.
-                roots = local_components(len(ids), np.concatenate(a), np.concatenate(b))
-                linked = np.flatnonzero(roots != np.arange(len(ids)))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[roots[linked]])], ["a", "b"])
-            held = tuple(x[-NEIGHBOURS:] for x in held)
+    def compare(_: int, rows: pa.Table) -> pa.Table | None:
+        ids, lower = rows["first"].to_numpy(), rows["lower"].to_numpy()
+        matrix = np.frombuffer(b"".join(rows["vector"].to_pylist())).reshape(-1, size)
+        a, b = np.flatnonzero(lower), np.flatnonzero(~lower)
+        # A spanning tree of what is linked here says as much as all the pairs.
+        roots = spanning_links(matrix, a, b if len(b) else a, least_cosine)
+        linked = np.flatnonzero(roots != np.arange(len(ids)))
+        return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
 
     links = None
-    for start in range(0, PASSES, PASSES_AT_ONCE):
-        passes = range(start, min(PASSES, start + PASSES_AT_ONCE))
-        keyed = distinct.select("vector", "first").mapInArrow(
-            lambda batches, passes=passes: sort_keys(batches, passes), "pass int, key long, first long, vector binary"
+    for start in range(0, n_passes, PASSES_AT_ONCE):
+        passes = range(start, min(n_passes, start + PASSES_AT_ONCE))
+        dealt = distinct.select("vector", "first").mapInArrow(
+            lambda batches, passes=passes: deal(batches, passes), "bucket long, first long, vector binary"
+        )
+        large = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_BLOCK).alias("blocks")).where("blocks > 1")
+        blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+        placed = dealt.join(F.broadcast(large), "bucket", "left").withColumn("blocks", blocks)
+        placed = placed.withColumn("block", F.pmod(F.xxhash64("first"), "blocks"))
+        # Every two blocks of a bucket meet in one cell, and each block meets itself in another.
+        cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+            "first",
+            (F.col("block") <= F.col("other")).alias("lower"),
+            "vector",
         )
-        ordered = keyed.repartitionByRange("pass", "key", "first").sortWithinPartitions("pass", "key", "first")
-        found = stored(ordered.mapInArrow(windows, "a long, b long").distinct(), "vector-links")
+        found = stored(per_group(cells, "cell", compare, "a long, b long").distinct(), "vector-links")
         links = found if links is None else links.union(found)
 
     members = connected_components(links).withColumnRenamed("node", "first")

@@ -52,6 +52,40 @@ def test_links_match_all_pairs(spark, spread, monkeypatch):
         assert (got[i]["n_links"], got[i]["component_id"]) == (0, i)
 
 
+def dense_group(seed, n, cosine, pairs):
+    """Unit vectors with about this cosine to each other, and the first ``pairs`` again at 0.91."""
+    rng = np.random.default_rng(seed)
+    own = rng.standard_normal((n, 63))
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    vectors = np.hstack([np.full((n, 1), cosine**0.5), (1 - cosine) ** 0.5 * own])
+    aside = rng.standard_normal((pairs, 64))
+    aside -= (aside * vectors[:pairs]).sum(axis=1, keepdims=True) * vectors[:pairs]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.concatenate([vectors, 0.91 * vectors[:pairs] + (1 - 0.91**2) ** 0.5 * aside])
+
+
+@pytest.mark.parametrize("plan", [(0, 1), (4, 16)])
+def test_links_inside_a_dense_group(spark, monkeypatch, plan):
+    monkeypatch.setattr(vector_duplicates, "BUCKET_BLOCK", 1000)
+    monkeypatch.setattr(vector_duplicates, "plan_passes", lambda *_: plan)
+    vectors = dense_group(3, 6000, 0.7, 200)
+    near = np.argwhere(np.triu(vectors @ vectors.T >= 0.9, 1))
+    assert len(near) >= 200
+    got = {r["vec_id"]: r["component_id"] for r in link_vectors(table(spark, vectors.tolist())).collect()}
+    assert sum(got[a] != got[b] for a, b in near.tolist()) == 0
+
+
+def test_passes_follow_the_density():
+    even = np.random.default_rng(4).standard_normal((500, 64))
+    even /= np.linalg.norm(even, axis=1, keepdims=True)
+    linked = 1 - np.arccos(0.9) / np.pi
+    for n in (10**6, 10**8):
+        bits, passes = vector_duplicates.plan_passes(even, n, 0.9)
+        assert bits > 0 and (1 - linked**bits) ** passes <= vector_duplicates.MISSED
+    assert vector_duplicates.plan_passes(even, 1000, 0.9) == (0, 1)
+    assert vector_duplicates.plan_passes(dense_group(5, 500, 0.8, 0), 10**5, 0.9) == (0, 1)
+
+
 def test_links_of_an_empty_table(spark):
     assert link_vectors(table(spark, []).limit(0)).count() == 0
 
