@@ -29,7 +29,7 @@ def shingle_sets(block: TextBlock, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's shingles of ``width`` words."""
     words, starts = block.words()
     joined = words.copy()
-    for i in range(1, width):
+    for i in range(1, min(width, len(words))):
         joined[: len(words) - i] = mix(joined[: len(words) - i] + np.uint64(i)) + words[i:]
     for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
         if b - a >= width:

@@ -1,7 +1,10 @@
 import random
 
+import pyarrow as pa
+
 from kvartal.llm import near_duplicates
-from kvartal.llm.near_duplicates import link_texts
+from kvartal.llm.near_duplicates import link_texts, shingle_sets
+from kvartal.llm.shared import text_blocks
 
 
 def shingles(text):
@@ -56,3 +59,10 @@ def test_odd_texts(spark):
     rows = list(enumerate(texts))
     assert linked(spark, rows) == brute_force(rows)
     assert linked(spark, []) == {}
+
+
+def test_short_text_alone_in_its_block():
+    for n in range(8):
+        (block,) = text_blocks(pa.array([" ".join("abcdefgh"[:n])]))
+        (found,) = shingle_sets(block, 5)
+        assert len(found) == (min(n, 1) if n < 5 else n - 4)
