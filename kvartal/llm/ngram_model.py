@@ -22,8 +22,6 @@ from kvartal.llm.shared import TextBlock, per_group, shared_folder, stored, text
 
 #: What is taken from each count for words not seen after a context.
 DISCOUNT = 0.75
-#: N-grams of two words and more have to occur this often to get a node.
-LEAST_COUNT = 2
 #: Bytes of text whose n-grams make one file of a level, about.
 FILE_BYTES = 16 << 20
 #: Steps of a quantised logarithm for each power of ten.
@@ -183,7 +181,7 @@ def _next_level(docs: DataFrame, levels: list[Level], files: int, folder: str) -
     words, contexts = (levels[0].nodes, levels[-1].nodes) if levels else (1, 2**64)
     width = -(-contexts // files)
     if contexts * words > 2**64:
-        raise ValueError("the n-grams' keys exceed 64 bits; raise the least count or lower the order")
+        raise ValueError("the n-grams' keys exceed 64 bits; lower the order")
     edges = np.array([i * width * words for i in range(files)], np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +206,6 @@ def _next_level(docs: DataFrame, levels: list[Level], files: int, folder: str) -
         total, share, left = int(n.sum()), np.zeros(0), np.zeros(0)
         keys = keys - edges[number]
         if levels:
-            keys, n = keys[n >= LEAST_COUNT], n[n >= LEAST_COUNT]
             context = (keys // np.uint64(words)).astype(np.int64)
             held = levels[-1].counts_of(range(number * width, min((number + 1) * width, contexts)))
             share = (n - DISCOUNT) / held[context]

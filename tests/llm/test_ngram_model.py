@@ -33,9 +33,8 @@ def brute_force(texts, training):
         grams.update(tuple(w[a : a + k]) for k in (1, 2, 3) for a in range(len(w) - k + 1))
     total = sum(n for g, n in grams.items() if len(g) == 1)
     distinct = sum(len(g) == 1 for g in grams)
-    kept = {g: n for g, n in grams.items() if len(g) == 1 or n >= 2}
     left = Counter()
-    for g, n in kept.items():
+    for g, n in grams.items():
         left[g[:-1]] += (n - 0.75) / grams[g[:-1]] if len(g) > 1 else 0
     out = []
     for text in texts:
@@ -45,8 +44,8 @@ def brute_force(texts, training):
             base += math.log10(p)
             for k in (2, 3):
                 gram = tuple(w[i - k + 1 : i + 1]) if i >= k - 1 else None
-                if gram and gram[:-1] in kept:
-                    p = p * (1 - left[gram[:-1]]) + ((kept[gram] - 0.75) / grams[gram[:-1]] if gram in kept else 0)
+                if gram and gram[:-1] in grams:
+                    p = p * (1 - left[gram[:-1]]) + ((grams[gram] - 0.75) / grams[gram[:-1]] if gram in grams else 0)
             score += math.log10(p)
         out.append((len(w), sum(grams[x,] > 0 for x in w), total, base, score))
     return out
