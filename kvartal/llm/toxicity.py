@@ -31,9 +31,18 @@ QUOTED = 0.5
 KEPT_WORDS = 1_000_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+_OUTER = re.compile(r"^[\W_]+|[\W_]+$")
 _QUOTES = re.compile("[\"“”„«»]")
 
 
+def _words(token: str) -> set[str]:
+    """The token's runs of letters and, for terms masked by digits or signs, the token without outer punctuation."""
+    if token.isalpha():
+        return {token}
+    # A star would be taken for the end of a stem.
+    return {*_LETTERS.findall(token), _OUTER.sub("", token).replace("*", "_")} - {""}
+
+
 @dataclass
 class Lexicon:
     """Terms with what they count for; one that ends in ``*`` is a stem with any ending."""
@@ -75,7 +84,7 @@ class LexiconAutomaton:
                 reached.add((node, errors))
             if letter in children:
                 reached.add((children[letter], errors))
-            if not errors and node:  # the first letter has to be right
+            if not errors:
                 reached.add((node, 1))
                 for other, child in children.items():
                     if other not in ("*", letter):
@@ -131,7 +140,7 @@ class ToxicityScorer:
     def _check(self, tokens: Iterable[str]) -> None:
         for token in tokens:
             worth = 0.0
-            for word in _LETTERS.findall(token):
+            for word in _words(token):
                 if found := self.automaton.match(word):
                     weight = self.lexicon.weights[found[0]]
                     worth = max(worth, weight * (self.lexicon.misspelt if found[1] else 1))
@@ -262,7 +271,7 @@ def _tolerance(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
         automaton = LexiconAutomaton(lexicon)
         for batch in batches:
             for toxic, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                found = {w: automaton.match(w) for w in set(_LETTERS.findall(text.lower()))}
+                found = {w: automaton.match(w) for token in set(text.lower().split()) for w in _words(token)}
                 near = [w for w, match in found.items() if match and match[1]]
                 if near and not any(match and not match[1] for match in found.values()):
                     yield pa.RecordBatch.from_pylist([{"word": w, "toxic": toxic} for w in near])

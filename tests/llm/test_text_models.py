@@ -23,10 +23,19 @@ def test_automaton_accepts_one_error():
     for word in sorted(variants - {""}):
         near = [(edit_distance(word, t), t) for t in ("rascal", "dunce", "oaf")]
         wrong, term = min(near)
-        right = wrong == 0 or (wrong == 1 and len(term) >= 5 and word[0] == term[0])
+        right = wrong == 0 or (wrong == 1 and len(term) >= 5)
         assert automaton.match(word) == ((term, wrong) if right else None), word
 
 
+def test_masked_terms_are_found():
+    # Made-up spellings of mild insults.
+    scorer = ToxicityScorer(Lexicon({"rascal": 0.95, "dunce": 0.95, "knav*": 0.95}, innocent=frozenset({"ounce"})))
+    for word in ("r4scal", "ras*al", "(dun-e!)", "4ascal", "ascal", "xrascal", "$unce", "*unce,", "r.ascal", "rasca1"):
+        assert scorer.score(f"you {word} there")[0] >= 0.7, word
+    for word in ("ounce", "r4sc4l", "12*34", "***", "_", "kn*v"):
+        assert scorer.score(f"one {word} there") == (0.0, 0), word
+
+
 def test_stems_and_context():
     scorer = ToxicityScorer(Lexicon({"rascal": 0.95, "knav*": 0.95}, innocent=frozenset({"rascals"})))
     assert scorer.score("You knavish fellow!")[0] >= 0.7
