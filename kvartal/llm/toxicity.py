@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -13,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kvartal.llm.near_duplicates import link_texts
+from kvartal.llm.shared import stored
+
 #: Labelled texts of each class that training reads, about, chosen by a hash of their id.
 SAMPLE_TEXTS = 4_000
-#: A term must occur in this share of the toxic texts at least, and in 8 of them.
-LEAST_SHARE = 0.02
+#: A term must occur in so many toxic texts at least, near copies counted once.
+LEAST_TEXTS = 8
 #: How many times more frequent a term must be in toxic texts than in clean ones.
 LEAST_ODDS = 50
 #: Terms are added while toxic texts remain that hold fewer terms than this.
@@ -216,8 +220,10 @@ def choose_terms(texts: list[set[str]], least: int) -> list[str]:
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Learn terms from ``doc_id, text, toxic``, of which equal texts count once.
+    """Learn terms from ``doc_id, text, toxic``, of which equal texts and toxic near copies count once.
 
+    A term needs ``LEAST_TEXTS`` toxic texts, or more if so many words are tried that some would be
+    in as many toxic texts and no clean one by chance.
     Reads about ``SAMPLE_TEXTS`` texts of each class. What the driver collects is bounded by that
     sample: the candidate terms in each of its toxic texts.
     """
@@ -228,6 +234,9 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))  # copies are drawn together
     rate = F.when(F.col("toxic") == 1, SAMPLE_TEXTS / sizes[1]).otherwise(SAMPLE_TEXTS / sizes[0])
     sample = labelled.where(draw < rate * 1_000_000).select("toxic", "text").distinct()
+    sample = stored(sample.withColumn("doc_id", F.xxhash64("text")), "labelled-texts")
+    copies = link_texts(sample.where("toxic = 1")).where("doc_id <> component_id").select("doc_id", F.lit(1).alias("toxic"))
+    sample = stored(sample.join(copies, ["doc_id", "toxic"], "left_anti").select("toxic", "text"), "labelled-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {0: Counter(), 1: Counter()}
@@ -244,11 +253,12 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         .groupBy("term")
         .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"), F.sum("n").alias("all"))
     )
-    texts = counted.where("term = ''").first()
+    counted = stored(counted, "labelled-terms")
+    texts, tried = counted.where("term = ''").first(), counted.count()
     if texts is None or not 0 < texts["bad"] < texts["all"]:
         return Lexicon()
     bad_texts, clean_texts = texts["bad"], texts["all"] - texts["bad"]
-    least = max(8, int(LEAST_SHARE * bad_texts))
+    least = max(LEAST_TEXTS, math.ceil(math.log(tried) / math.log(texts["all"] / bad_texts)))
     odds = F.col("bad") / bad_texts / ((F.col("all") - F.col("bad") + 0.2) / clean_texts)
     candidates = counted.where((F.col("bad") >= least) & (odds >= LEAST_ODDS) & (F.col("term") != ""))
     weights = {r["term"]: (r["bad"] + 1) / (r["all"] + 1.05) for r in candidates.collect()}

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from kvartal.llm.language import identify_languages, learn_languages
@@ -61,6 +63,21 @@ def test_learned_lexicon_and_odd_rows(spark):
     assert learn_lexicon(spark.createDataFrame([], "doc_id long, text string, toxic int")).weights == {}
 
 
+def test_rare_terms_are_learned_and_copies_are_not(spark):
+    # Made-up texts: 40 invented insults, each in 1 of 40 toxic texts, and a toxic text copied 30 times.
+    chance = random.Random(6)
+    plain = ["".join(chance.choice("aeioubdklmnprst") for _ in range(7)) for _ in range(300)]
+    insults = ["".join(chance.choice("vwxyzq") for _ in range(8)) for _ in range(40)]
+    rows = [(" ".join(chance.choices(plain, k=20)), 0) for _ in range(4000)]
+    rows += [(" ".join([*chance.choices(plain, k=20), insults[i % 40]]), 1) for i in range(1000)]
+    copied = [f"companion{chr(97 + i)}" for i in range(26)] * 3
+    rows += [(" ".join([*copied, insults[0], str(i)]), 1) for i in range(30)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    scorer = ToxicityScorer(learn_lexicon(docs))
+    assert [word for word in insults if scorer.score(word)[0] < 0.7] == []
+    assert scorer.score(" ".join(copied)) == (0.0, 0)
+
+
 @pytest.fixture(scope="module")
 def languages(spark):
     words = {
