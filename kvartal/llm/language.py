@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvartal.llm.shared import mix, text_blocks
+from kvartal.llm.shared import mix, stored, text_blocks
 
 #: Bytes of an n-gram, at most 8.
 GRAM = 5
@@ -20,9 +20,8 @@ SLOTS = 1 << 20
 PROBES = 3
 #: The most frequent n-grams of each language that enter the filter.
 GRAMS_PER_LANGUAGE = 60_000
-#: Training texts of each language, about, and how much of each is read in training.
+#: Training texts of each language, about.
 SAMPLE_TEXTS = 2_000
-SAMPLE_CHARS = 4_000
 
 # Letters are lower-cased within A-Z; digits, punctuation and white space all become a space.
 _LETTERS = np.full(256, 0x20, np.uint8)
@@ -91,7 +90,7 @@ class LanguageFilter:
 def learn_languages(labelled: DataFrame) -> LanguageFilter:
     """Fit the filter to ``doc_id, text, lang``.
 
-    Training reads about ``SAMPLE_TEXTS`` texts of each language, chosen by a hash of their id, and
+    Training reads about ``SAMPLE_TEXTS`` whole texts of each language, chosen by a hash of their id, and
     collects the ``GRAMS_PER_LANGUAGE`` most frequent n-grams of each: a few hundred kB a language.
     """
     labelled = labelled.where("lang is not null and text is not null")
@@ -100,7 +99,7 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
     sample = (
         labelled.join(F.broadcast(sizes), "lang")
         .where(draw * F.col("texts") < SAMPLE_TEXTS * 1_000_000)
-        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .select("lang", "text")
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,11 +115,13 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
                     )
 
     counted = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # The n-grams that occur once say little and are most of them.
-    ranked = counted.where("n > 1").groupBy("lang").agg(
-        F.expr(f"slice(sort_array(collect_list(struct(n, gram)), false), 1, {GRAMS_PER_LANGUAGE})").alias("top")
-    )
-    rows = ranked.select("lang", F.col("top.gram").alias("grams")).toLocalIterator()
+    counted = stored(counted, "language-grams")
+    # The n-grams that occur once are most of them, and count only where the others don't fill the filter.
+    filled = counted.where("n > 1").groupBy("lang").agg(F.count("*").alias("often")).where(F.col("often") >= GRAMS_PER_LANGUAGE)
+    likely = counted.join(F.broadcast(filled), "lang", "left").where("n > 1 or often is null")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), F.desc("gram")))
+    top = likely.withColumn("rank", rank).where(F.col("rank") <= GRAMS_PER_LANGUAGE)
+    rows = top.groupBy("lang").agg(F.collect_list("gram").alias("grams")).toLocalIterator()
     return LanguageFilter.of({r["lang"]: np.array(r["grams"], np.int64).view(np.uint64) for r in rows})
 
 

@@ -99,3 +99,15 @@ def test_languages_and_odd_texts(spark, languages):
     nothing = learn_languages(docs.selectExpr("doc_id", "text", "cast(null as string) lang"))
     assert {r["lang_pred"] for r in identify_languages(docs, nothing).collect()} == {"und"}
     assert identify_languages(docs.limit(0), languages).count() == 0
+
+
+def test_languages_with_one_text_each(spark):
+    header = "this licence grants the right to copy and to change the work " * 80
+    rows = [
+        (1, header + "das Haus steht nahe dem Fluss", "de"),
+        (2, header + "la maison se trouve ici", "fr"),
+        (3, "quick brown fox jumps", "en"),  # no n-gram occurs twice
+    ]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, "Haus steht nahe"), (2, "maison se trouve"), (3, "brown fox jumps")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, model).collect()} == {1: "de", 2: "fr", 3: "en"}
