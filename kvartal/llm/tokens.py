@@ -70,8 +70,8 @@ class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, as bytes.
 
     Byte-level BPE never joins characters across the space before a word. So a text is cut there,
-    and each distinct piece goes through the library once. The strings of special tokens are
-    ordinary text. Ids are little-endian unsigned 32-bit integers.
+    and each distinct piece goes through the library once. A text with the string of an added token
+    goes through it whole. Ids are little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, definition: str):
@@ -80,6 +80,8 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(definition)
         if type(tokenizer.pre_tokenizer).__name__ != "ByteLevel" or tokenizer.normalizer is not None:
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
+        self.tokenizer = tokenizer
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.words = _Words(tokenizer)
         self.pieces = _Pieces(self.words, self.split)
@@ -90,6 +92,9 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return b"".join([self.words.packed[i] for i in ids])
         if _SPACE_RUN.search(text) or text[-1] == " ":
             return self._whole(text)
         first, *rest = text.split(" ")

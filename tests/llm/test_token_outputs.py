@@ -44,7 +44,7 @@ def test_encoder_agrees_with_the_library():
     with open(FILE, encoding="utf-8") as f:
         encoder = TextEncoder(f.read())
     for _ in range(3000):
-        text = "".join(chance.choice([" ", " ", "\n", "\t", "a", "the", "é", "'s", "1", ".", " ", "漢"]) for _ in range(12))
+        text = "".join(chance.choice([" ", " ", "\n", "\t", "a", "the", "é", "'s", "1", ".", " ", "漢", "<|endoftext|>"]) for _ in range(12))
         for _ in range(2):  # the second time from the kept pieces
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
