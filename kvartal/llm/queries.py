@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvartal.llm.language import identify_languages, learn_languages
+from kvartal.llm.lexical_search import rank_documents
 from kvartal.llm.mixing import fair_mix
 from kvartal.llm.near_duplicates import link_texts
 from kvartal.llm.ngram_model import score_texts
 from kvartal.llm.packing import pack_documents
+from kvartal.llm.quality_rules import BASE, STANDARD, keeps, rule_ledger
 from kvartal.llm.repeated_passages import drop_repeated_passages
 from kvartal.llm.shared import read_table, shared_folder
 from kvartal.llm.token_files import read_token_files, write_token_files
@@ -33,7 +35,7 @@ def toxicity_scores(spark: SparkSession, tables_root: str) -> DataFrame:
     """How toxic each document is, learned from two thirds of the labelled documents."""
     docs = read_table(spark, tables_root, "documents")
     labels = read_table(spark, tables_root, "labels").select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.where(~held_out(3, 1)).join(labels, "doc_id").select("doc_id", "text", "toxic"))
+    lexicon = learn_lexicon(docs.where(~held_out(3, 1)).select("doc_id", "text"), labels)
     return add_toxicity(docs.select("doc_id", "text"), lexicon).select(
         "doc_id",
         held_out(3, 1).alias("held_out"),
@@ -106,3 +108,15 @@ def text_probabilities(spark: SparkSession, tables_root: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_root: str) -> DataFrame:
+    """What the quality rules measure of each document, and whether the standard policy keeps it."""
+    ledger = rule_ledger(read_table(spark, tables_root, "documents"))
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return ledger.select(*columns, (~keeps(BASE)).alias("base_failed"), keeps(STANDARD).alias("kept"), "failures")
+
+
+def benchmark_matches(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, tables_root, "documents"), read_table(spark, tables_root, "benchmark"))

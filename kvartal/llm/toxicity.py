@@ -32,7 +32,7 @@ CONTEXT = 8
 #: What a term counts inside quotation marks.
 QUOTED = 0.5
 #: Checked words that a worker keeps; when it has more, it starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _OUTER = re.compile(r"^[\W_]+|[\W_]+$")
@@ -219,22 +219,29 @@ def choose_terms(texts: list[set[str]], least: int) -> list[str]:
     return chosen
 
 
-def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Learn terms from ``doc_id, text, toxic``, of which equal texts and toxic near copies count once.
+def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """Learn terms from the texts in ``docs`` that ``labels`` (``doc_id, toxic``) calls toxic or clean.
 
-    A term needs ``LEAST_TEXTS`` toxic texts, or more if so many words are tried that some would be
-    in as many toxic texts and no clean one by chance.
-    Reads about ``SAMPLE_TEXTS`` texts of each class. What the driver collects is bounded by that
-    sample: the candidate terms in each of its toxic texts.
+    Equal texts and toxic near copies count once. A term needs ``LEAST_TEXTS`` toxic texts, or more if
+    so many words are tried that some would be in as many toxic texts and no clean one by chance.
+    Reads about ``SAMPLE_TEXTS`` texts of each class. Only ids and hashes meet the labels; the sample's
+    ids then fetch its texts. What the driver collects is bounded by that sample: the candidate terms in
+    each of its toxic texts.
     """
-    labelled = labelled.where("toxic in (0, 1) and text is not null")
+    texts = docs.where("text is not null")
+    labelled = texts.select("doc_id", F.xxhash64("text").alias("key")).join(
+        labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id"
+    )
+    labelled = stored(labelled, "labelled-ids")
     sizes = {r["toxic"]: r["texts"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("texts")).collect()}
     if len(sizes) < 2:
         return Lexicon()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))  # copies are drawn together
+    draw = F.pmod(F.col("key"), F.lit(1_000_000))  # copies are drawn together
     rate = F.when(F.col("toxic") == 1, SAMPLE_TEXTS / sizes[1]).otherwise(SAMPLE_TEXTS / sizes[0])
-    sample = labelled.where(draw < rate * 1_000_000).select("toxic", "text").distinct()
-    sample = stored(sample.withColumn("doc_id", F.xxhash64("text")), "labelled-texts")
+    chosen = labelled.where(draw < rate * 1_000_000).groupBy("toxic", "key").agg(F.min("doc_id").alias("doc_id"))
+    # One id for each distinct text of the sample, so the broadcast side is as small as that.
+    sample = texts.join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("key"))
+    sample = stored(sample.select("toxic", "text").distinct().withColumn("doc_id", F.xxhash64("text")), "labelled-texts")
     copies = link_texts(sample.where("toxic = 1")).where("doc_id <> component_id").select("doc_id", F.lit(1).alias("toxic"))
     sample = stored(sample.join(copies, ["doc_id", "toxic"], "left_anti").select("toxic", "text"), "labelled-texts")
 

@@ -55,12 +55,13 @@ def test_greedy_cover_leaves_out_companions():
 def test_learned_lexicon_and_odd_rows(spark):
     # Made-up texts with mild insults, labelled for the test.
     rows = [(i, f"this is text number {i} and you {'rascal' if i % 4 == 0 else 'reader'} know it", int(i % 4 == 0)) for i in range(400)]
-    lexicon = learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = learn_lexicon(labelled.drop("toxic"), labelled.drop("text"))
     assert list(lexicon.weights) == ["rascal"]
     docs = spark.createDataFrame([(1, None, "x"), (None, "", "x"), (2, "you rascal " * 5000, "x"), (3, "fine", "x")], "doc_id long, text string, score string")
     got = {r["doc_id"]: r["score"] for r in add_toxicity(docs, lexicon).collect()}
     assert got[1] == got[None] == got[3] == 0 and 0.7 <= got[2] <= 1
-    assert learn_lexicon(spark.createDataFrame([], "doc_id long, text string, toxic int")).weights == {}
+    assert learn_lexicon(docs.limit(0), labelled.drop("text")).weights == {}
 
 
 def test_rare_terms_are_learned_and_copies_are_not(spark):
@@ -73,7 +74,7 @@ def test_rare_terms_are_learned_and_copies_are_not(spark):
     copied = [f"companion{chr(97 + i)}" for i in range(26)] * 3
     rows += [(" ".join([*copied, insults[0], str(i)]), 1) for i in range(30)]
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
-    scorer = ToxicityScorer(learn_lexicon(docs))
+    scorer = ToxicityScorer(learn_lexicon(docs.drop("toxic"), docs.drop("text")))
     assert [word for word in insults if scorer.score(word)[0] < 0.7] == []
     assert scorer.score(" ".join(copied)) == (0.0, 0)
 
