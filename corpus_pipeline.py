@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFr
     Empty and null texts stay, as do all if no label is known.
     """
     labels = read_table(spark, tables_root, "labels").select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.join(labels, "doc_id").select("doc_id", "text", "toxic"))
+    lexicon = learn_lexicon(docs.select("doc_id", "text"), labels)
     return add_toxicity(docs.select(COLUMNS), lexicon).where("score < 0.7").select(COLUMNS)
 
 
