@@ -16,14 +16,17 @@ from kvartal.session import ensure_checkpoint_dir
 #: Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Byte values that stand between words.
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 #: Odd multiplier of the polynomial hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+#: Length of the tables of powers, and bytes that are hashed at a time.
+_STEP, _SEGMENT = 4096, 1 << 19
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -61,14 +64,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int, base: int, name: str) -> np.ndarray:
-    """``base**0 .. base**n``; the longest table so far is kept, as the blocks' sizes are alike."""
-    cache = worker_cache()
-    if name not in cache or len(cache[name]) <= n:
-        table = np.full(n + 1, base, np.uint64)
+def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tables ``low, high`` with ``base**i = low[i % STEP] * high[i // STEP]`` for ``i`` up to ``n``."""
+    tables = []
+    for factor, size in ((base, _STEP), (pow(base, _STEP, 2**64), n // _STEP + 1)):
+        table = np.full(size, factor, np.uint64)
         table[0] = 1
-        cache[name] = np.cumprod(table, dtype=np.uint64)
-    return cache[name]
+        tables.append(np.cumprod(table, dtype=np.uint64))
+    return tables[0], tables[1]
 
 
 class TextBlock:
@@ -80,38 +83,56 @@ class TextBlock:
     def __len__(self) -> int:
         return len(self.starts) - 1
 
-    def prefix_hash(self, data: np.ndarray | None = None) -> np.ndarray:
+    def prefix_hash(self) -> np.ndarray:
         """Running polynomial hash; ``substring_hash`` turns it into hashes of parts."""
-        data = self.data if data is None else data
-        out = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(data * _powers(len(data), _BASE, "powers")[: len(data)], out=out[1:])
-        return out
+        return _prefix_hash(self.data)
 
     @staticmethod
     def substring_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        inverse = _powers(len(prefix), _INVERSE, "inverse_powers")
-        return mix((prefix[end] - prefix[start]) * inverse[start] + (end - start).astype(np.uint64))
-
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the A-Z lower-cased words in order, and where each text's words start."""
-        word = ~_SPACE[self.data]
-        edge = np.zeros(len(word) + 1, bool)
-        edge[1:-1] = word[1:] != word[:-1]
-        edge[[0, -1]] = [word[0], word[-1]] if len(word) else [False, False]
-        first = word.copy()  # also where a text begins inside a run of word bytes
+        low, high = _power_tables(_INVERSE, len(prefix))
+        inverse = low[start % _STEP] * high[start // _STEP]
+        return mix((prefix[end] - prefix[start]) * inverse + (end - start).astype(np.uint64))
+
+    def words(self, apart: np.ndarray = SPACE, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the words in order, and where each text's words start.
+
+        ``apart`` tells for each byte value whether it stands between words. With ``lower``, A-Z are
+        lower-cased.
+        """
+        begin, end = self.word_bounds(apart)
+        hashes = np.empty(len(begin), np.uint64)
+        first = 0
+        while first < len(begin):  # segments end with a word, so that long texts need little more memory
+            last = max(first + 1, int(np.searchsorted(end, begin[first] + _SEGMENT, side="right")))
+            part = self.data[begin[first] : end[last - 1]]
+            prefix = _prefix_hash(_LOWER[part] if lower else part)
+            hashes[first:last] = self.substring_hash(prefix, begin[first:last] - begin[first], end[first:last] - begin[first])
+            first = last
+        return hashes, np.searchsorted(begin, self.starts)
+
+    def word_bounds(self, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word begins and ends; no word goes on in the next text."""
+        word = ~apart[self.data]
+        filled = np.diff(self.starts) > 0
+        first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
-        inner = self.starts[:-1][np.diff(self.starts) > 0]
-        first[inner] = word[inner]
-        begin = np.flatnonzero(first)
-        last = word.copy()
         last[:-1] &= ~word[1:]
-        last[self.starts[1:][np.diff(self.starts) > 0] - 1] = word[self.starts[1:][np.diff(self.starts) > 0] - 1]
-        end = np.flatnonzero(last) + 1
-        prefix = self.prefix_hash(_LOWER[self.data])
-        return self.substring_hash(prefix, begin, end), np.searchsorted(begin, self.starts)
+        firsts, lasts = self.starts[:-1][filled], self.starts[1:][filled] - 1
+        first[firsts], last[lasts] = word[firsts], word[lasts]
+        return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def text_blocks(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[TextBlock]:
+def _prefix_hash(data: np.ndarray) -> np.ndarray:
+    low, high = _power_tables(_BASE, len(data))
+    out = np.zeros(len(data) + 1, np.uint64)
+    whole = len(data) // _STEP * _STEP
+    np.multiply(data[:whole].reshape(-1, _STEP), low, out=out[1 : whole + 1].reshape(-1, _STEP))
+    out[1 : whole + 1].reshape(-1, _STEP)[:] *= high[: whole // _STEP, None]
+    out[whole + 1 :] = data[whole:] * low[: len(data) - whole] * high[whole // _STEP]
+    return np.cumsum(out, out=out)
+
+
+def text_blocks(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[TextBlock]:
     """Cut a string column into blocks of about ``most_bytes``; null is the empty text.
 
     A text is never cut: one longer than the limit is a block of its own.
