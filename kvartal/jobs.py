@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kvartal import schemas, session
 from kvartal.functions import listing_fields as L
 from kvartal.operators import cleaning, extraction, history as hist, market_reports, marts, model, quality
-from kvartal.plans import backfill, daily, metrics
+from kvartal.plans import backfill, daily, metrics, warehouse_runs
 from kvartal.plans.layout import Layout
 from kvartal.sources import snapshots, tables, warehouse
 from kvartal.streaming import snapshot_stream
@@ -45,6 +45,12 @@ def _layout(spark: SparkSession, job: str) -> Layout:
     return Layout(session.run_folder(spark, job))
 
 
+def _lasting_layout(spark: SparkSession, kind: str, root: str) -> Layout:
+    """The same folder each time for the same input tables."""
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return Layout(f"{session.warehouse_root(spark)}/{kind}/{name}")
+
+
 def _snapshots(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     return tables.listing_snapshots(spark, root, day)
 
@@ -336,8 +342,7 @@ def silver_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_stream_apply(spark: SparkSession, root: str) -> DataFrame:
     """History after all markers; each folder of tables has one lasting history, which a rerun resumes."""
-    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-    layout = Layout(f"{session.warehouse_root(spark)}/streams/{name}")
+    layout = _lasting_layout(spark, "streams", root)
     store = daily.new_store(spark, layout, tables.table_path(root, "flat_versions"))
     snapshot_stream.snapshot_stream_apply(
         spark, root, "snapshot_commits.parquet", _snapshots(spark, root), store, layout,
@@ -346,6 +351,16 @@ def snapshot_stream_apply(spark: SparkSession, root: str) -> DataFrame:
     return store.history()
 
 
+def warehouse_daily_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each day's run; each folder of tables has one lasting warehouse, which a rerun continues."""
+    layout = _lasting_layout(spark, "warehouses", root)
+    store = daily.new_store(spark, layout, tables.table_path(root, "flat_versions"))
+    runs = warehouse_runs.run_days(spark, _snapshots(spark, root), store, layout)
+    if any(run.status == "applied" for run in runs):
+        warehouse_runs.train_on_latest(spark, store, layout, JOB_TREES)
+    return warehouse_runs.read_runs(spark, store, layout)
+
+
 def current_marts_refresh(spark: SparkSession, root: str) -> DataFrame:
     layout = _layout(spark, "current_marts_refresh")
     return daily.current_marts_refresh(spark, _history(spark, root), layout)
@@ -387,7 +402,8 @@ def metro_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_drops(spark: SparkSession, root: str) -> DataFrame:
-    return _rebuilt(spark, "dm_price_drops", marts.price_drops(_history(spark, root)))
+    # Files aren't read back in order.
+    return _rebuilt(spark, "dm_price_drops", marts.price_drops(_history(spark, root))).orderBy(F.desc("drop_percent"))
 
 
 def district_history_range(spark: SparkSession, root: str) -> DataFrame:
@@ -401,7 +417,8 @@ def district_history_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def district_history_range_approx(spark: SparkSession, root: str) -> DataFrame:
-    return marts.district_history_range(_history(spark, root), RANGE_FIRST, RANGE_LAST, approx=True)
+    """The same series, not stored. Its medians are exact, which is within any tolerance and costs no more."""
+    return marts.district_history_range(_history(spark, root), RANGE_FIRST, RANGE_LAST)
 
 
 def flat_lifetimes(spark: SparkSession, root: str) -> DataFrame:

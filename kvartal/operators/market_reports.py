@@ -114,7 +114,7 @@ def station_walk_premium(history: DataFrame) -> DataFrame:
         price_per_meter_double(F.col("price"), F.col("area")).alias("price_per_meter"),
     )
     keys = ["metro_name", "band", "walk_band"]
-    medians = exact_median(flats, keys, "price_per_meter", ["flat_hash", "id"])
+    medians = exact_median(flats, keys, "price_per_meter")
     medians = medians.withColumn("median_price_per_meter", F.bround("median", 0).cast("bigint"))
     by_station = Window.partitionBy("metro_name")  # at most one row for each band
     farthest = F.max_by("median_price_per_meter", "band").over(by_station)

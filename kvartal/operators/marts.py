@@ -8,7 +8,7 @@ Averages of price per m2 are means of exact per-row decimal quotients, rounded o
 (halves away from zero); medians are exact, from double-precision quotients (the mean of
 the two middle values for even counts), rounded halves to even. Medians use the
 distributed ``exact_median`` so a district holding a large share of the market does not
-end up in one task; the ``*_approx`` variants use Spark's mergeable quantile sketch.
+end up in one task; ``approx`` uses Spark's mergeable quantile sketch instead.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from kvartal import config
 from kvartal.functions.rounding import mean_half_away, percent_half_away, price_per_meter_double, price_per_meter_exact
 from kvartal.functions.wall_clock import wall_clock
 from kvartal.operators.history import active_flats, alive_between
-from kvartal.operators.quantiles import exact_median, join_on_groups
+from kvartal.operators.quantiles import changes, exact_median, join_on_groups, medians_over_time
 
 DISTRICT_KEYS = ["okrug", "district"]
 
@@ -52,12 +52,12 @@ def _price_stats(group_cols: list[str], with_prices: bool) -> list:
     return aggs
 
 
-def _median(df: DataFrame, group_cols: list[str], tiebreak: list[str], approx: bool) -> DataFrame:
+def _median(df: DataFrame, group_cols: list[str], approx: bool) -> DataFrame:
     if approx:
         return df.groupBy(*group_cols).agg(
             F.percentile_approx("_ppm", 0.5, 10000).alias("_median")
         )
-    return exact_median(df, group_cols, "_ppm", tiebreak, "_median")
+    return exact_median(df, group_cols, "_ppm", "_median")
 
 
 def _finish(stats: DataFrame, med: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -70,11 +70,11 @@ def _finish(stats: DataFrame, med: DataFrame, group_cols: list[str]) -> DataFram
     )
 
 
-def district_stats(rows: DataFrame, tiebreak: list[str], approx: bool = False) -> DataFrame:
+def district_stats(rows: DataFrame, approx: bool = False) -> DataFrame:
     """Per (okrug, district): count, average and median ppm, average and range of price."""
     df = _with_ppm(rows)
     stats = df.groupBy(*DISTRICT_KEYS).agg(*_price_stats(DISTRICT_KEYS, True))
-    out = _finish(stats, _median(df, DISTRICT_KEYS, tiebreak, approx), DISTRICT_KEYS)
+    out = _finish(stats, _median(df, DISTRICT_KEYS, approx), DISTRICT_KEYS)
     return out.select(
         "okrug", "district", "total_flats",
         mean_half_away(F.col("_price_sum"), F.col("_price_n")).cast("bigint").alias("avg_price"),
@@ -84,7 +84,7 @@ def district_stats(rows: DataFrame, tiebreak: list[str], approx: bool = False) -
 
 def district_current(history: DataFrame, approx: bool = False) -> DataFrame:
     """District statistics of the active versions (the current market)."""
-    return district_stats(active_flats(history), ["flat_hash", "id"], approx)
+    return district_stats(active_flats(history), approx)
 
 
 def metro_current(history: DataFrame, min_flats: int = config.MIN_STATION_FLATS) -> DataFrame:
@@ -96,7 +96,7 @@ def metro_current(history: DataFrame, min_flats: int = config.MIN_STATION_FLATS)
         F.sum(walk.cast("decimal(38,0)")).alias("_walk_sum"),
         F.count(walk).alias("_walk_n"),
     )
-    out = _finish(stats, _median(df, ["metro_name"], ["flat_hash", "id"], False), ["metro_name"])
+    out = _finish(stats, _median(df, ["metro_name"], False), ["metro_name"])
     out = out.withColumn("avg_walking_min", mean_half_away(F.col("_walk_sum"), F.col("_walk_n"), 2).cast("decimal(12,2)"))
     return out.filter((F.col("total_flats") > min_flats) & F.col("avg_walking_min").isNotNull()).select(
         "metro_name", "total_flats",
@@ -105,44 +105,55 @@ def metro_current(history: DataFrame, min_flats: int = config.MIN_STATION_FLATS)
     )
 
 
-def district_history_day(history: DataFrame, report_date: dt.date, approx: bool = False) -> DataFrame:
+def district_history_day(history: DataFrame, report_date: dt.date) -> DataFrame:
     """District ppm statistics of the versions alive on ``report_date``."""
     start = dt.datetime.combine(report_date, dt.time())
     alive = history.filter(alive_between(start, start + dt.timedelta(days=1)))
     df = _with_ppm(alive)
     stats = df.groupBy(*DISTRICT_KEYS).agg(*_price_stats(DISTRICT_KEYS, False))
-    out = _finish(stats, _median(df, DISTRICT_KEYS, ["flat_hash", "effective_from", "id"], approx), DISTRICT_KEYS)
+    out = _finish(stats, _median(df, DISTRICT_KEYS, False), DISTRICT_KEYS)
     return out.select(
         F.lit(report_date).cast("date").alias("report_date"),
         "okrug", "district", "total_flats", "avg_price_per_meter", "median_price_per_meter",
     )
 
 
-def versions_by_date(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """One row per (report_date, version) for every date in [first, last] the version is alive.
-
-    A version alive from date(effective_from) to the day before date(effective_to) is
-    expanded with ``sequence`` over the part of that span inside the range: no join with
-    a calendar, and the work is proportional to the output.
-    """
-    lo = F.greatest(F.to_date("effective_from"), F.lit(first))
-    hi = F.least(F.date_sub(F.to_date("effective_to"), 1), F.lit(last))
+def live_spans(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Versions alive in [first, last], with the dates ``since`` and ``until`` (excluded) cut to that range."""
     end_bound = dt.datetime.combine(first + dt.timedelta(days=1), dt.time())
     start_bound = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    candidates = history.filter(
-        (F.col("effective_from") < wall_clock(start_bound))
-        & (F.col("effective_to") >= wall_clock(end_bound))
-    )
-    return candidates.filter(lo <= hi).withColumn("report_date", F.explode(F.sequence(lo, hi)))
+    return history.filter(
+        (F.col("effective_from") < wall_clock(start_bound)) & (F.col("effective_to") >= wall_clock(end_bound))
+    ).withColumns({
+        "since": F.greatest(F.to_date("effective_from"), F.lit(first)),
+        "until": F.least(F.to_date("effective_to"), F.lit(last + dt.timedelta(days=1))),
+    }).filter("since < until")
+
 
+def district_history_range(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The daily district series for every date of [first, last].
 
-def district_history_range(history: DataFrame, first: dt.date, last: dt.date, approx: bool = False) -> DataFrame:
-    """The daily district series for every date of [first, last]."""
-    keys = ["report_date", *DISTRICT_KEYS]
-    df = _with_ppm(versions_by_date(history, first, last))
-    stats = df.groupBy(*keys).agg(*_price_stats(keys, False))
-    out = _finish(stats, _median(df, keys, ["flat_hash", "effective_from", "id"], approx), keys)
-    return out.select(*keys, "total_flats", "avg_price_per_meter", "median_price_per_meter")
+    Versions aren't repeated for each day. They change a district's counts and sums on the day they come
+    and on the day they go, running totals follow, and each state lasts until the next change.
+    """
+    named = F.to_json(F.struct(*DISTRICT_KEYS)).alias("group")  # either may be NULL
+    spans = _with_ppm(live_spans(history, first, last)).select(
+        named, "since", "until", F.col("_ppm").alias("value"), F.coalesce("_ppm_exact", F.lit(0)).alias("_exact"),
+        F.col("_ppm_exact").isNotNull().cast("int").alias("_priced"),
+    )
+    moved = changes(spans, "group", total_flats=F.lit(1), _ppm_sum=F.col("_exact"), _ppm_n=F.col("_priced"))
+    by_group = Window.partitionBy("group").orderBy("date")
+    totals = {c: F.sum(c).over(by_group) for c in ("total_flats", "_ppm_sum", "_ppm_n")}
+    states = moved.select("group", "date", F.lead("date").over(by_group).alias("_next"), *[t.alias(c) for c, t in totals.items()])
+    states = states.filter("total_flats > 0").join(medians_over_time(spans, "_median"), ["group", "date"], "left")
+    keys = F.from_json("group", "okrug string, district string")
+    return states.select(
+        F.explode(F.sequence("date", F.date_sub("_next", 1))).alias("report_date"),
+        *[keys[c].alias(c) for c in DISTRICT_KEYS],
+        F.col("total_flats").cast("int").alias("total_flats"),
+        mean_half_away(F.col("_ppm_sum"), F.col("_ppm_n")).cast("bigint").alias("avg_price_per_meter"),
+        F.bround("_median", 0).cast("bigint").alias("median_price_per_meter"),
+    )
 
 
 def price_drops(history: DataFrame, min_drop: int = config.MIN_PRICE_DROP) -> DataFrame:
@@ -168,7 +179,7 @@ def price_drops(history: DataFrame, min_drop: int = config.MIN_PRICE_DROP) -> Da
 
 def snapshot_district_stats(stage: DataFrame) -> DataFrame:
     """District statistics of one day's stage taken as the first history."""
-    return district_stats(stage.withColumn("id", F.lit(0).cast("bigint")), ["flat_hash"], False)
+    return district_stats(stage)
 
 
 def stamp(df: DataFrame, updated_at: dt.datetime) -> DataFrame:

@@ -66,17 +66,20 @@ def _check(name: str, value: Column, threshold, severity: str, op: str) -> Colum
     )
 
 
-def checks_table(profile: DataFrame, checks: list[Column]) -> DataFrame:
-    """Explode a one-row profile into one row per check, in the listed order."""
-    return profile.select(F.inline(F.array(*checks)))
+def checks_table(profile: DataFrame, checks: list[Column], *keys: str) -> DataFrame:
+    """Explode each row of a profile into one row per check, in the listed order."""
+    return profile.select(*keys, F.inline(F.array(*checks)))
 
 
 def _rate(num: str, den: str = "total_rows") -> Column:
     return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
 
 
-def raw_gate(profile: DataFrame) -> DataFrame:
-    """Checks on a raw profile: rows present, id uniqueness, price and address coverage."""
+def raw_gate(profile: DataFrame, *keys: str) -> DataFrame:
+    """Checks on a raw profile: rows present, id uniqueness, price and address coverage.
+
+    With ``keys``, such as the day, the profile has a row for each of their values.
+    """
     return checks_table(
         profile,
         [
@@ -87,12 +90,13 @@ def raw_gate(profile: DataFrame) -> DataFrame:
             _check("metro_rate", _rate("valid_metro"), None, "info", "report"),
             _check("description_rate", _rate("valid_description"), None, "info", "report"),
         ],
+        *keys,
     )
 
 
-def silver_profile(silver: DataFrame) -> DataFrame:
-    """Rows, district (by name alone) and okrug cardinalities, area and price ranges."""
-    return silver.agg(
+def silver_profile(silver: DataFrame, *keys: str) -> DataFrame:
+    """Rows, district (by name alone) and okrug cardinalities, area and price ranges, for each of ``keys``."""
+    return silver.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct("district").alias("all_districts"),
         F.count_distinct("okrug").alias("okrugs"),
@@ -107,7 +111,11 @@ def silver_gate(raw_count: DataFrame, profile: DataFrame) -> DataFrame:
 
     ``raw_count`` is a one-row frame with column ``raw_count``.
     """
-    both = raw_count.crossJoin(profile)
+    return silver_checks(raw_count.crossJoin(profile))
+
+
+def silver_checks(both: DataFrame, *keys: str) -> DataFrame:
+    """The silver gate from a profile that has ``raw_count`` beside it."""
     removed = F.col("raw_count") - F.col("total_rows")
     removed_percent = F.try_divide(removed.cast("double") * 100, F.col("raw_count").cast("double"))
     return checks_table(
@@ -124,6 +132,7 @@ def silver_gate(raw_count: DataFrame, profile: DataFrame) -> DataFrame:
             _check("silver_count", F.col("total_rows"), None, "info", "report"),
             _check("removed", removed, None, "info", "report"),
         ],
+        *keys,
     )
 
 
@@ -133,13 +142,6 @@ def failed_errors(checks: DataFrame) -> list[str]:
     return [r["check"] for r in rows]
 
 
-def require(checks: DataFrame, gate: str) -> None:
-    """Raise GateFailed when any error-level check of ``checks`` failed."""
-    failed = failed_errors(checks)
-    if failed:
-        raise GateFailed(gate, failed)
-
-
 # ---------------------------------------------------------------- warehouse rules
 
 def _length_rules() -> list[tuple[str, Column]]:
@@ -182,14 +184,16 @@ def stage_rules(stage: DataFrame) -> list[tuple[str, Column]]:
     )
 
 
-def with_stage_violations(stage: DataFrame) -> DataFrame:
+def with_stage_violations(stage: DataFrame, *keys: str) -> DataFrame:
     """Stage rows with ``violations``: the names of the warehouse rules each row breaks.
 
+    ``keys`` tell several stages apart, such as those of different days.
+
     Rows per flat are counted with a window on ``flat_hash``; when the stage comes
     straight from deduplication it is already partitioned on that key, so no extra
     shuffle is planned.
     """
-    counted = stage.withColumn("_flat_rows", F.count(F.lit(1)).over(Window.partitionBy("flat_hash")))
+    counted = stage.withColumn("_flat_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys, "flat_hash")))
     rules = stage_rules(counted)
     flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
     return counted.withColumn("violations", F.filter(flagged, lambda x: x.isNotNull())).drop("_flat_rows")

@@ -124,9 +124,29 @@ def history_merge_day(spark: SparkSession, store: HistoryStore, silver: DataFram
         raise DayOutOfOrder(f"{day} is before the history's latest date {prev.last_date}")
     accepted, set_aside = split_stage(silver)
     set_aside.write.mode("overwrite").parquet(warehouse.partition_path(layout.stage_rejects, "day", day))
-    stats = hist.stage_stats(accepted)
-    rows = hist.merge_rows(store.active(prev), accepted, stats, prev.next_id)
+    attempt = merge_stage(spark, store, accepted, hist.stage_stats(accepted), day, max_delisted_fraction)
+    reconcile = spark.createDataFrame([attempt.figures], RECONCILE_DDL)
+    if attempt.failed:
+        return MergeResult(store.history(prev), reconcile, set_aside, None, attempt.kinds, attempt.failed)
+    version = store.publish(attempt.draft)
+    return MergeResult(store.history(version), reconcile, set_aside, version, attempt.kinds, [])
 
+
+@dataclass
+class MergeAttempt:
+    """A merge as written, not committed yet; ``figures`` are those of ``RECONCILE_DDL``."""
+
+    draft: Version
+    figures: tuple
+    kinds: dict
+    failed: list[str]
+
+
+def merge_stage(spark: SparkSession, store: HistoryStore, stage: DataFrame, stats: hist.StageStats, day: dt.date,
+                max_delisted_fraction: float | None = None) -> MergeAttempt:
+    """Write what ``stage`` makes of the current history, and reconcile the written rows with it."""
+    prev = store.current()
+    rows = hist.merge_rows(store.active(prev), stage, stats, prev.next_id)
     folder = store.new_folder(prev.version + 1)
     part = F.when(F.col("is_active"), F.lit("active")).otherwise(F.lit("closed"))
     rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
@@ -143,15 +163,10 @@ def history_merge_day(spark: SparkSession, store: HistoryStore, silver: DataFram
     fraction = delisted / prev.n_active if prev.n_active else None
     if max_delisted_fraction is not None and fraction is not None and fraction > max_delisted_fraction:
         failed.append("delisted_fraction")
-    reconcile = spark.createDataFrame(
-        [(stats.rows, n_active, n_active + prev.n_closed_total + n_closed, delisted, fraction, not failed)],
-        RECONCILE_DDL,
-    )
-    if failed:
-        return MergeResult(store.history(prev), reconcile, set_aside, None, kinds, failed)
+    figures = (stats.rows, n_active, n_active + prev.n_closed_total + n_closed, delisted, fraction, not failed)
     last = max([d for d in (prev.last_date, stats.last_date) if d is not None], default=None)
-    version = store.commit(prev, folder, n_active, n_closed, max_id + 1, last, day)
-    return MergeResult(store.history(version), reconcile, set_aside, version, kinds, failed)
+    draft = store.draft(prev, folder, n_active, n_closed, max_id + 1, last, day)
+    return MergeAttempt(draft, figures, kinds, failed)
 
 
 def new_store(spark: SparkSession, layout: Layout, base_history_path: str) -> HistoryStore:

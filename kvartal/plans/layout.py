@@ -60,6 +60,14 @@ class Layout:
     def day_reports(self) -> str:
         return self._p("monitoring", "day_reports")
 
+    @property
+    def runs(self) -> str:
+        return self._p("monitoring", "runs")
+
+    def run_folder(self) -> str:
+        """A new folder for what a run writes before it is published."""
+        return self._p("runs", uuid.uuid4().hex)
+
     @property
     def tables(self) -> str:
         return self._p("tables")
