@@ -63,10 +63,15 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "flat_versions")
 
 
+def _silver(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """The silver rows of ``day``, written once, as several later steps read them."""
+    layout = _layout(spark, "silver")
+    return spark.read.parquet(snapshots.write_silver(cleaning.build_silver(_raw_day(spark, root, day)), layout.silver, day))
+
+
 def _stage(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     """The accepted stage of ``day``: cleaned, projected, rule-breaking rows set aside."""
-    silver = cleaning.build_silver(_raw_day(spark, root, day))
-    return quality.accepted_stage(cleaning.to_stage(silver))
+    return quality.accepted_stage(cleaning.to_stage(_silver(spark, root, day)))
 
 
 # ---------------------------------------------------------------- parsing
@@ -282,8 +287,7 @@ def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
 def merge_reconcile(spark: SparkSession, root: str) -> DataFrame:
     layout = _layout(spark, "merge_reconcile")
     store = daily.new_store(spark, layout, tables.table_path(root, "flat_versions"))
-    silver = cleaning.build_silver(_raw_day(spark, root, DEFAULT_DAY))
-    return daily.history_merge_day(spark, store, silver, DEFAULT_DAY, layout).reconcile
+    return daily.history_merge_day(spark, store, _silver(spark, root, DEFAULT_DAY), DEFAULT_DAY, layout).reconcile
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -245,20 +245,22 @@ def scd2_merge(history: DataFrame, stage: DataFrame, key: str = "flat_hash",
 
 # ---------------------------------------------------------------- many days at once
 
-def _observations(history: DataFrame, stages: DataFrame, n: int, key: str) -> DataFrame:
+def _observations(history: DataFrame, stages: DataFrame, key: str, tracked: tuple[str, ...]) -> DataFrame:
     """Each flat's rows in day order with run flags (see ``merge_days``)."""
     row_cols = schemas.HISTORY_COLUMNS
     row_type = "struct<" + ",".join(f"{c}:{history.schema[c].dataType.simpleString()}" for c in row_cols) + ">"
+    values = F.struct(*[F.col(c).cast(history.schema[c].dataType).alias(c) for c in tracked]).alias("_values")
+    value_type = history.select(values).schema["_values"].dataType
     old = history.filter(~F.col("is_active")).select(
-        F.col(key), F.lit(-1).alias("_i"), F.lit(None).cast("bigint").alias("_price"),
+        F.col(key), F.lit(-1).alias("_i"), F.lit(None).cast(value_type).alias("_values"),
         F.lit(None).cast("timestamp_ntz").alias("_from"), F.lit(None).cast(row_type).alias("_row"),
     )
     active = history.filter(F.col("is_active")).select(
-        F.col(key), F.lit(0).alias("_i"), F.col("price").alias("_price"),
+        F.col(key), F.lit(0).alias("_i"), values,
         F.col("effective_from").alias("_from"), F.struct(*[F.col(c) for c in row_cols]).alias("_row"),
     )
     observed = stages.select(
-        F.col(key), F.col("day_index").cast("int").alias("_i"), F.col("price").alias("_price"),
+        F.col(key), F.col("day_index").cast("int").alias("_i"), values,
         F.col("parsed_at").alias("_from"),
         F.struct(F.lit(None).cast("bigint").alias("id"), *_version_from_stage()).cast(row_type).alias("_row"),
     )
@@ -266,27 +268,27 @@ def _observations(history: DataFrame, stages: DataFrame, n: int, key: str) -> Da
     obs = old.unionByName(active).unionByName(observed).withColumns(
         {
             "_prev_i": F.lag("_i").over(w),
-            "_prev_price": F.lag("_price").over(w),
+            "_prev_values": F.lag("_values").over(w),
             "_next_i": F.lead("_i").over(w),
-            "_next_price": F.lead("_price").over(w),
+            "_next_values": F.lead("_values").over(w),
             "_next_from": F.lead("_from").over(w),
         }
     ).filter(F.col("_i") >= 0)
-    continues = (F.col("_prev_i") == F.col("_i") - 1) & F.col("_prev_price").eqNullSafe(F.col("_price"))
-    goes_on = (F.col("_next_i") == F.col("_i") + 1) & F.col("_next_price").eqNullSafe(F.col("_price"))
+    continues = (F.col("_prev_i") == F.col("_i") - 1) & F.col("_prev_values").eqNullSafe(F.col("_values"))
+    goes_on = (F.col("_next_i") == F.col("_i") + 1) & F.col("_next_values").eqNullSafe(F.col("_values"))
     return obs.withColumns(
         {"_start": F.coalesce(~continues, F.lit(True)), "_last": F.coalesce(~goes_on, F.lit(True))}
     )
 
 
 def merge_days(history: DataFrame, stages: DataFrame, snapshot_ends: list[dt.datetime], id_base: int,
-               key: str = "flat_hash") -> DataFrame:
+               key: str = "flat_hash", tracked: tuple[str, ...] = ("price",)) -> DataFrame:
     """Apply the stages of days 1..n (column ``day_index``) to ``history`` in one pass.
 
     Equivalent to merging the days one after another, but planned as one shuffle on the
     flat key and window functions over each flat's rows in day order: its closed
     versions (day -1), its active version (day 0) and its stage rows. A *run* is a
-    stretch of consecutive days at one price; each run is one version, valid from its
+    stretch of consecutive days with equal tracked values; each run is one version, valid from its
     first row's ``parsed_at`` (or kept as it is when it continues the active version)
     until the next day's reprice time, the snapshot end of the first day the flat is
     absent, or open when it reaches the last day. A flat has at most one row per day, so
@@ -298,7 +300,7 @@ def merge_days(history: DataFrame, stages: DataFrame, snapshot_ends: list[dt.dat
     """
     n = len(snapshot_ends)
     row_cols = schemas.HISTORY_COLUMNS
-    obs = _observations(history, stages, n, key)
+    obs = _observations(history, stages, key, tracked)
     w = Window.partitionBy(key).orderBy("_i")
     ends = F.array(*[wall_clock(t) for t in snapshot_ends])
     close_at = (
@@ -340,14 +342,15 @@ DAY_CHANGES_DDL = (
 )
 
 
-def merge_day_changes(history: DataFrame, stages: DataFrame, n: int, key: str = "flat_hash") -> DataFrame:
+def merge_day_changes(history: DataFrame, stages: DataFrame, n: int, key: str = "flat_hash",
+                      tracked: tuple[str, ...] = ("price",)) -> DataFrame:
     """Per applied day: new, relisted, repriced, delisted, unchanged and active flats.
 
     A stage row starting a run is *repriced* when the flat was listed the day before,
     *new* when the flat has no earlier row at all, else *relisted*; a run ending on day
     i - 1 without a reprice on day i is *delisted* on day i.
     """
-    obs = _observations(history, stages, n, key)
+    obs = _observations(history, stages, key, tracked)
     day = F.col("_i")
     listed_before = F.col("_prev_i") == day - 1
     per_row = obs.select(

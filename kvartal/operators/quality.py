@@ -236,19 +236,18 @@ def history_constraint_violations(history: DataFrame) -> DataFrame:
     """Per warehouse rule, how many history rows break it, type-2 invariants included.
 
     The per-flat rules sort each flat's versions by start (one shuffle on flat_hash) and
-    compare every version with the one before it: an overlap exists exactly when a
-    version starts before the latest end seen so far for that flat.
+    compare every version with its neighbours: it overlaps another exactly when it starts
+    before the latest end seen so far for that flat, or ends after the next one starts.
     """
     required = [c for c in schemas.HISTORY_COLUMNS if c not in HISTORY_OPTIONAL]
     by_flat = Window.partitionBy("flat_hash")
     ordered = by_flat.orderBy("effective_from", "effective_to", "id")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
     df = history.withColumns(
         {
             "_active_rows": F.count_if(F.col("is_active")).over(by_flat),
             "_max_end_before": F.max("effective_to").over(before),
-            "_min_start_after": F.min("effective_from").over(after),
+            "_next_start": F.lead("effective_from").over(ordered),
         }
     )
     open_end = wall_clock(config.OPEN_END)
@@ -263,7 +262,7 @@ def history_constraint_violations(history: DataFrame) -> DataFrame:
             (
                 "version_overlap",
                 F.coalesce(F.col("effective_from") < F.col("_max_end_before"), F.lit(False))
-                | F.coalesce(F.col("_min_start_after") < F.col("effective_to"), F.lit(False)),
+                | F.coalesce(F.col("_next_start") < F.col("effective_to"), F.lit(False)),
             ),
         ]
     )

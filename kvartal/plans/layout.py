@@ -61,8 +61,8 @@ class Layout:
         return self._p("monitoring", "day_reports")
 
     @property
-    def runs(self) -> str:
-        return self._p("monitoring", "runs")
+    def failed_runs(self) -> str:
+        return self._p("monitoring", "failed_runs")
 
     def run_folder(self) -> str:
         """A new folder for what a run writes before it is published."""

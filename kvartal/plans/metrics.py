@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kvartal.operators import cleaning, quality
 from kvartal.plans import daily
 from kvartal.plans.layout import Layout
-from kvartal.sources import warehouse
+from kvartal.sources import snapshots, warehouse
 from kvartal.sources.history_store import HistoryStore
 
 RAW_RATES = ["unique_id_rate", "price_rate", "address_rate", "metro_rate", "description_rate"]
@@ -39,7 +39,7 @@ def run_metrics_day(spark: SparkSession, raw_day: DataFrame, day: dt.date, store
     raw_part = _unpivot(raw_prof, "raw", raw_prof.columns).unionByName(
         _checks_as_metrics(quality.raw_gate(raw_prof), "raw", RAW_RATES)
     )
-    silver = cleaning.build_silver(raw_day)
+    silver = spark.read.parquet(snapshots.write_silver(cleaning.build_silver(raw_day), layout.silver_attempt(), day))
     silver_prof = quality.silver_profile(silver)
     silver_part = _unpivot(silver_prof, "silver", silver_prof.columns).unionByName(
         _checks_as_metrics(daily.silver_gate_for(raw_day, silver), "silver", SILVER_COUNTS)

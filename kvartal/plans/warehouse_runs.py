@@ -6,12 +6,15 @@ One commit row of the history store then publishes the day's silver, stage, hist
 run that fails or dies leaves all of them as they were, and the next day's run goes on from there.
 
 Cleaning doesn't depend on the history, so the days that are due are cleaned in one pass. They are merged one
-by one. Each run's outcome is appended to a table of runs, which tells a restart what is still to do.
+by one. Commits tell which days were applied, and a table of failed runs tells the rest, so a restart knows
+what is still to do.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
 
@@ -24,7 +27,7 @@ from kvartal.plans import daily
 from kvartal.plans.layout import Layout
 from kvartal.plans.metrics import MERGE_NUMBERS, RAW_RATES, SILVER_COUNTS
 from kvartal.sources import warehouse
-from kvartal.sources.history_store import HistoryStore
+from kvartal.sources.history_store import HistoryStore, Version
 
 RUN_DDL = (
     "snapshot_day DATE, status STRING, failed_check STRING, raw_rows BIGINT, silver_rows BIGINT, stage_rows BIGINT, "
@@ -116,8 +119,14 @@ def _day_metrics(due: DueDays, day: dt.date, merge: tuple | None) -> list[tuple[
     return [(stage, name, None if value is None else float(value)) for stage, name, value in rows]
 
 
-def _write_marts(history: DataFrame, day: dt.date, folder: str) -> dict[str, str]:
-    """Write all marts of the day side by side; returns their folders."""
+def _write_tables(built: dict[str, tuple[Callable[[], DataFrame], str]]) -> None:
+    """Build and write small tables side by side, as their jobs are short and would wait for one another."""
+    with ThreadPoolExecutor(len(built)) as pool:
+        for done in [pool.submit(lambda make=make, to=to: make().write.mode("overwrite").parquet(to)) for make, to in built.values()]:
+            done.result()
+
+
+def _marts(history: DataFrame, day: dt.date, folder: str) -> dict[str, tuple[Callable[[], DataFrame], str]]:
     now = dt.datetime.now().replace(microsecond=0)
     built = {
         "dm_district_current": lambda: marts.stamp(marts.district_current(history), now),
@@ -125,11 +134,7 @@ def _write_marts(history: DataFrame, day: dt.date, folder: str) -> dict[str, str
         "dm_price_drops": lambda: marts.stamp(marts.price_drops(history), now),
         "dm_district_history": lambda: marts.district_history_day(history, day),
     }
-    places = {name: f"{folder}/{name}" for name in built}
-    with ThreadPoolExecutor(len(built)) as pool:  # their jobs are short and wait for one another otherwise
-        for done in [pool.submit(lambda name=name: built[name]().write.parquet(places[name])) for name in built]:
-            done.result()
-    return places
+    return {name: (make, f"{folder}/{name}") for name, make in built.items()}
 
 
 def run_days(spark: SparkSession, raw: DataFrame, store: HistoryStore, layout: Layout, days: list[dt.date] | None = None,
@@ -170,46 +175,36 @@ def _run_day(spark: SparkSession, store: HistoryStore, layout: Layout, due: DueD
         attempt = daily.merge_stage(spark, store, spark.read.parquet(stage_folder), stats, day)
         failed = "reconcile" if attempt.failed else None
     raw_rows, silver_rows = due.raw[day]["total_rows"], due.silver.get(day, {}).get("total_rows")
-    metrics = spark.createDataFrame(_day_metrics(due, day, attempt and attempt.figures), METRIC_DDL)
-    warehouse.replace_partition(metrics.coalesce(1), layout.metrics, "day", day)
+    metrics = spark.createDataFrame(_day_metrics(due, day, attempt and attempt.figures), METRIC_DDL).coalesce(1)
+    written = {"metrics": (lambda: metrics, warehouse.partition_path(layout.metrics, "day", day))}
     if failed:
+        _write_tables(written)
         run = DayRun(day, "failed", failed, raw_rows, silver_rows, None, prev.n_active, prev.n_active + prev.n_closed_total)
-    else:
-        tables = {"silver": f"{due.folder}/silver/snapshot_day={day}", "stage": stage_folder}
-        if refresh_marts:
-            tables |= _write_marts(store.history(attempt.draft), day, layout.run_folder())
-        after = attempt.draft.n_active, attempt.draft.n_active + attempt.draft.n_closed_total
-        run = DayRun(day, "applied", None, raw_rows, silver_rows, stats.rows, *after)
-        store.publish(attempt.draft, tables, {"raw_rows": raw_rows, "silver_rows": silver_rows, "stage_rows": stats.rows})
-    _append_run(spark, layout, run)
-    return run
+        row = spark.createDataFrame([(*astuple(run), time.time_ns())], RUN_DDL + ", run_at BIGINT")
+        row.coalesce(1).write.mode("append").parquet(layout.failed_runs)
+        return run
+    if refresh_marts:
+        written |= _marts(store.history(attempt.draft), day, layout.run_folder())
+    _write_tables(written)
+    tables = {"silver": f"{due.folder}/silver/snapshot_day={day}", "stage": stage_folder}
+    tables |= {name: to for name, (_, to) in written.items() if name != "metrics"}
+    figures = {"raw_rows": raw_rows, "silver_rows": silver_rows, "stage_rows": stats.rows, "run_at": time.time_ns()}
+    return _applied(store.publish(attempt.draft, tables, figures))
 
 
-def _append_run(spark: SparkSession, layout: Layout, run: DayRun) -> None:
-    row = spark.createDataFrame([(*astuple(run), dt.datetime.now())], RUN_DDL + ", run_at TIMESTAMP_NTZ")
-    row.coalesce(1).write.mode("append").parquet(layout.runs)
+def _applied(v: Version) -> DayRun:
+    counts = (v.figures[name] for name in ("raw_rows", "silver_rows", "stage_rows"))
+    return DayRun(v.day, "applied", None, *counts, v.n_active, v.n_active + v.n_closed_total)
 
 
 def read_runs(spark: SparkSession, store: HistoryStore, layout: Layout) -> DataFrame:
-    """The last run of each day.
-
-    A run that died between its commit and its row here is told by its commit.
-    """
-    row = spark.createDataFrame([], RUN_DDL + ", run_at TIMESTAMP_NTZ")
-    row.write.mode("append").parquet(layout.runs)  # the table exists before the first run
-    last = spark.read.schema(row.schema).parquet(layout.runs).groupBy("snapshot_day").agg(
-        F.max_by(F.struct(*spark.createDataFrame([], RUN_DDL).columns), "run_at").alias("run")
-    ).select("run.*")
-    told = {r[0] for r in last.filter("status = 'applied'").select("snapshot_day").collect()}
-    lost = [
-        DayRun(v.day, "applied", None, v.figures["raw_rows"], v.figures["silver_rows"], v.figures["stage_rows"],
-               v.n_active, v.n_active + v.n_closed_total)
-        for v in store.versions() if v.figures and v.day not in told
-    ]
-    if not lost:
-        return last
-    added = spark.createDataFrame([astuple(run) for run in lost], RUN_DDL)
-    return last.join(added, "snapshot_day", "left_anti").unionByName(added)
+    """The last run of each day, with the columns of ``RUN_DDL``."""
+    applied = [(*astuple(_applied(v)), v.figures["run_at"]) for v in store.versions() if v.figures]
+    runs = spark.createDataFrame(applied, RUN_DDL + ", run_at BIGINT")
+    runs.limit(0).write.mode("append").parquet(layout.failed_runs)  # the table is there before the first failure
+    runs = runs.unionByName(spark.read.schema(runs.schema).parquet(layout.failed_runs))
+    last = F.max_by(F.struct(*[c for c in runs.columns if c != "run_at"]), "run_at")
+    return runs.groupBy("snapshot_day").agg(last.alias("run")).select("run.*")
 
 
 def train_on_latest(spark: SparkSession, store: HistoryStore, layout: Layout,

@@ -53,15 +53,6 @@ CATEGORY_FEATURES = [
 ]
 NUMBER_FEATURES = ["area", "rooms_count", "floor", "total_floors", "metro_min", "rel_floor", "area_per_room"]
 
-CHECK_DDL = "check STRING, value DOUBLE, threshold DOUBLE, severity STRING, passed BOOLEAN"
-
-PAGES_COLUMNS = ["page_id", "url", "html"]
-
-CARD_DDL = (
-    "page_id BIGINT, card_pos INT, link STRING, title STRING, price STRING, address STRING, "
-    "metro STRING, description STRING"
-)
-
 
 def raw_schema() -> T.StructType:
     """The fixed schema of a raw JSON Lines snapshot."""

@@ -19,13 +19,10 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kvartal.operators import marts
-from kvartal.plans import backfill, daily
+from kvartal.plans import warehouse_runs
 from kvartal.plans.day_reports import report_days
 from kvartal.plans.layout import Layout
-from kvartal.sources import warehouse
 from kvartal.sources.history_store import HistoryStore
 
 MARKER_DDL = (
@@ -50,8 +47,8 @@ def apply_markers(spark: SparkSession, markers: DataFrame, raw: DataFrame, store
     """Apply one batch of markers in commit order (markers are small control rows).
 
     The days a batch may apply are chosen first (success markers strictly after the last
-    applied day, in commit order); they are then merged together with
-    ``backfill.history_backfill``, which stops at the first day whose gate fails.
+    applied day, in commit order). Each of them is then a run of its own, which commits its history and
+    marts before the next one starts; the first failed gate ends the batch.
     """
     rows = markers.select("commit_id", "snapshot_day", "status").orderBy("commit_id").collect()
     current = store.current()
@@ -69,17 +66,13 @@ def apply_markers(spark: SparkSession, markers: DataFrame, raw: DataFrame, store
     report_days(spark, layout, "marker_stream", [(d, "skipped", why) for _, d, why in report.skipped[skipped:]])
     if not days:
         return
-    result = backfill.history_backfill(spark, raw, store, layout, days=days)
-    report.applied.extend(result.applied)
-    if refresh_marts and result.applied:
-        history = store.history()
-        daily.current_marts_refresh(spark, history, layout)
-        series = marts.district_history_range(history, result.applied[0], result.applied[-1])
-        warehouse.replace_partitions(series.filter(F.col("report_date").isin(result.applied)),
-                                     layout.district_history, "report_date", result.applied)
-    if result.failed_day is not None:
-        report.stopped_at, report.reason = result.failed_day, result.failure
-        raise StreamStopped(result.failure or "gate failed")
+    runs = warehouse_runs.run_days(spark, raw, store, layout, days, check_raw=False, stop_at_failure=True,
+                                   refresh_marts=refresh_marts)
+    report.applied.extend(run.snapshot_day for run in runs if run.status == "applied")
+    report_days(spark, layout, "marker_stream", [(run.snapshot_day, run.status, run.failed_check) for run in runs])
+    if runs[-1].status == "failed":
+        report.stopped_at, report.reason = runs[-1].snapshot_day, f"failed check: {runs[-1].failed_check}"
+        raise StreamStopped(report.reason)
 
 
 def snapshot_stream_apply(spark: SparkSession, markers_root: str, markers_glob: str, raw: DataFrame,

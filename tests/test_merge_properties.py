@@ -1,8 +1,11 @@
 """Properties of the SCD2 merge on random small snapshots (made-up flats)."""
 
 import datetime as dt
+from decimal import Decimal
+from functools import reduce
 
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvartal import schemas
@@ -59,3 +62,21 @@ def test_batched_merge_equals_sequential_merges(spark, snapshots):
 
     again = hist.scd2_merge(sequential, spark.createDataFrame(_stage_rows(len(snapshots), snapshots[-1]), STAGE_DDL))
     assert _key(again) == _key(sequential)
+
+
+def test_batched_merge_tracks_several_columns(spark):
+    """Made-up days on which a flat's area or price changes, or neither."""
+    seen = [{"a": (1, 30), "b": (1, 40)}, {"a": (1, 31), "b": (1, 40)}, {"a": (2, 31)}, {"a": (2, 31), "b": (1, 41)}]
+    tracked = ("price", "area")
+    history, ends, staged = spark.createDataFrame([], schemas.HISTORY_DDL), [], []
+    sequential = history
+    for i, flats in enumerate(seen, start=1):
+        rows = [(*r[:6], Decimal(flats[r[0]][1]), *r[7:]) for r in _stage_rows(i, {f: p for f, (p, _) in flats.items()})]
+        stage = spark.createDataFrame(rows, STAGE_DDL)
+        stats = hist.stage_stats(stage)
+        ends.append(stats.max_parsed_at)
+        staged.append(stage.withColumn("day_index", F.lit(i)))
+        sequential = hist.scd2_merge(sequential, stage, tracked=tracked, stats=stats, id_base=1000 * i)
+    batched = hist.merge_days(history, reduce(DataFrame.unionByName, staged), ends, 1, tracked=tracked).drop("_kind")
+    assert _key(batched) == _key(sequential)
+    assert sequential.count() == 5  # a: three versions, b: two
