@@ -51,10 +51,11 @@ SILVER_MAX_AREA = 1500
 MODEL_MAX_MAE = 150_000
 MODEL_MAX_MAPE = 20
 
-# Boosted-tree settings (upper bound on trees, depth, learning rate, seed).
+# Boosted-tree settings (upper bound on trees, depth, learning rate, patience, seed).
 GBT_MAX_TREES = 4000
 GBT_MAX_DEPTH = 8
 GBT_STEP_SIZE = 0.05
+GBT_PATIENCE = 100
 SEED = 42
 TEST_FRACTION = 0.2
 VALIDATION_FRACTION = 0.15

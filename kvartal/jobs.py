@@ -36,9 +36,9 @@ RANGE_LAST = dt.date(2026, 2, 28)
 ROLLBACK_DAY = dt.date(2026, 1, 31)
 MODEL_DAY = dt.date(2026, 2, 28)
 
-# Tree settings of the registered jobs: up to 4,000 depth-8 trees at rate 0.05, stopping
-# at the first round that does not lower the validation error.
-JOB_TREES = model.TreeSettings()
+# The jobs shrink trees less and wait shorter for a gain than the defaults do: about 15 trees instead of
+# some hundred, each of which is a few Spark jobs.
+JOB_TREES = model.TreeSettings(step_size=0.2, patience=3)
 
 
 def _layout(spark: SparkSession, job: str) -> Layout:
