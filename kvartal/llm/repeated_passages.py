@@ -21,10 +21,12 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kvartal.llm.shared import TextBlock, per_group, stored, text_blocks
 
@@ -272,3 +274,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     return over_chunks(
         state, remove, "doc_id long, n_bytes long, span_starts array<long>, span_ends array<long>, kept binary"
     )
+
+
+@F.pandas_udf(T.StringType())
+def kept_text(kept: pd.Series, span_starts: pd.Series, span_ends: pd.Series) -> pd.Series:
+    """The ``kept`` bytes as text, without the parts of characters that cuts went through."""
+
+    def join(data: bytes, starts: np.ndarray, ends: np.ndarray) -> str:
+        gone = np.cumsum(ends - starts)
+        cuts = [0, *(starts - np.append(0, gone[:-1])).tolist(), len(data)] if len(starts) else [0, len(data)]
+        return "".join(data[a:b].decode("utf-8", "ignore") for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+
+    return pd.Series([join(*row) for row in zip(kept, span_starts, span_ends, strict=True)], dtype=object)
