@@ -14,7 +14,7 @@ from kvartal.llm.mixing import fair_mix
 from kvartal.llm.near_duplicates import link_texts
 from kvartal.llm.packing import pack_documents
 from kvartal.llm.queries import tokenizer_file
-from kvartal.llm.repeated_passages import drop_repeated_passages
+from kvartal.llm.repeated_passages import drop_repeated_passages, kept_text
 from kvartal.llm.shared import read_table, stored
 from kvartal.llm.toxicity import add_toxicity, learn_lexicon
 
@@ -48,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_root: str
     and source of one of them.
     """
     cut = drop_repeated_passages(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    text = kept_text("kept", "span_starts", "span_ends")
     about = docs.select("doc_id", "lang", "source").dropDuplicates(["doc_id"]).alias("about")
     joined = cut.select("doc_id", text.alias("text")).alias("cut")
     joined = joined.join(about, F.col("cut.doc_id").eqNullSafe(F.col("about.doc_id")))
