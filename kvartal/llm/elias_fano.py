@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-_ONE = np.uint64(1)
-
 
 def encode(values: np.ndarray, universe: int) -> dict[str, bytes]:
     """Code distinct sorted 64-bit integers below ``universe``.
@@ -18,8 +16,9 @@ def encode(values: np.ndarray, universe: int) -> dict[str, bytes]:
     width = min(56, max(0, (universe // max(n, 1)).bit_length() - 1))
     packed = []
     for start in range(0, n, 1 << 16):  # slices end on whole bytes
-        part = values[start : start + (1 << 16), None] >> np.arange(width, dtype=np.uint64) & _ONE
-        packed.append(np.packbits(part.astype(np.uint8).ravel(), bitorder="little"))
+        part = np.ascontiguousarray(values[start : start + (1 << 16)]).view(np.uint8).reshape(-1, 8)
+        part = np.unpackbits(part, axis=1, bitorder="little")[:, :width]
+        packed.append(np.packbits(part.ravel(), bitorder="little"))
     ones = (values >> np.uint64(width)).astype(np.int64) + np.arange(n)
     bits = np.zeros(((universe >> width) + n + 1 + 63) // 64 * 64, np.uint8)
     bits[ones] = 1

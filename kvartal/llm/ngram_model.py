@@ -24,6 +24,8 @@ from kvartal.llm.shared import TextBlock, per_group, shared_folder, stored, text
 DISCOUNT = 0.75
 #: Bytes of text whose n-grams make one file of a level, about.
 FILE_BYTES = 16 << 20
+#: Files are written in so many partitions at most; more files share them.
+MOST_PARTITIONS = 20_000
 #: Steps of a quantised logarithm for each power of ten.
 STEPS = 4096
 
@@ -222,7 +224,8 @@ def _next_level(docs: DataFrame, levels: list[Level], files: int, folder: str) -
         return pa.table({"file": [number], "name": [name], "nodes": [len(keys)], "total": [total]})
 
     counted = docs.select("text").mapInArrow(count, "file long, keys binary, n binary")
-    made = stored(per_group(counted, "file", write, "file long, name string, nodes long, total long"), "level")
+    written = per_group(counted, "file", write, "file long, name string, nodes long, total long", min(files, MOST_PARTITIONS))
+    made = stored(written, "level")
     found = {r["file"]: r for r in made.collect()}  # one row for each file
     nodes = [found[i]["nodes"] if i in found else 0 for i in range(files)]
     root = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"

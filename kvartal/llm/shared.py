@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kvartal.session import ensure_checkpoint_dir
 
@@ -154,12 +155,18 @@ def text_blocks(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[TextBloc
 
 
 def per_group(
-    df: DataFrame, key: str, work: Callable[[int, pa.Table], pa.RecordBatch | pa.Table | None], schema: str
+    df: DataFrame,
+    key: str,
+    work: Callable[[int, pa.Table], pa.RecordBatch | pa.Table | None],
+    schema: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Run ``work(key, rows)`` for each value of the long column ``key``, which must not be null.
 
     Groups are told apart in the sorted stream of a partition, which costs far less per group
-    than a call for each. Callers bound the size of their groups.
+    than a call for each. Callers bound the size of their groups. Groups of few, large rows reach a
+    task in one batch with the rest of their partition, so they need ``partitions`` of their own:
+    keys are then dealt in turn, and small partitions aren't joined.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,4 +190,5 @@ def per_group(
                 held.append(batch.slice(a, b - a))
         yield from release()
 
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    dealt = df.repartitionById(partitions, F.pmod(key, F.lit(partitions)).cast("int")) if partitions else df.repartition(key)
+    return dealt.sortWithinPartitions(key).mapInArrow(run, schema)
