@@ -53,6 +53,13 @@ def shares(codes: np.ndarray) -> np.ndarray:
     return 10.0 ** (codes / -STEPS)
 
 
+def _parts(source: pa.NativeFile) -> dict:
+    row = pa.ipc.open_file(source).get_batch(0)
+    parts = {n: row.column(n)[0].as_buffer() for n in row.schema.names}
+    codes = {n: np.frombuffer(parts[n], np.uint16) for n in ("shares", "left")}
+    return {"keys": EliasFano(parts), "counts": np.frombuffer(parts["counts"], np.int64), **codes}
+
+
 @dataclass
 class Level:
     """Files of one level in order of their keys: ``width`` keys' contexts each.
@@ -71,19 +78,16 @@ class Level:
     def file(self, number: int) -> dict | None:
         if self.paths[number] is None:
             return None
-        files = worker_cache().setdefault("trie files", {})
         path = self.paths[number]
+        store, name = fs.FileSystem.from_uri(path)
+        if isinstance(store, fs.LocalFileSystem):  # mapped for one search only, so that its pages don't add up
+            return _parts(pa.memory_map(name))
+        # Other storage than a mounted file system can't be mapped; the file is read and kept instead.
+        files = worker_cache().setdefault("trie files", {})
         if path not in files:
             if len(files) > 4096:
                 files.clear()
-            store, name = fs.FileSystem.from_uri(path)
-            # Other storage than a mounted file system can't be mapped; the file is read instead.
-            local = isinstance(store, fs.LocalFileSystem)
-            source = pa.memory_map(name) if local else pa.BufferReader(store.open_input_file(name).read_buffer())
-            row = pa.ipc.open_file(source).get_batch(0)
-            parts = {n: row.column(n)[0].as_buffer() for n in row.schema.names}
-            codes = {n: np.frombuffer(parts[n], np.uint16) for n in ("shares", "left")}
-            files[path] = {"keys": EliasFano(parts), "counts": np.frombuffer(parts["counts"], np.int64), **codes}
+            files[path] = _parts(pa.BufferReader(store.open_input_file(name).read_buffer()))
         return files[path]
 
     def find(self, keys: np.ndarray, *columns: str) -> tuple[np.ndarray, ...]:
