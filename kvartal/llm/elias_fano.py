@@ -63,10 +63,17 @@ class EliasFano:
         high = (values >> np.uint64(self.width)).astype(np.int64)
         end = self._zero(high) - high
         start = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) + 1 - high, 0)
-        low, last = values & np.uint64((1 << self.width) - 1), end
-        for _ in range(int((end - start).max(initial=0)).bit_length()):
-            middle = (start + end) >> 1
-            less = (start < end) & (self._low(np.minimum(middle, np.maximum(last - 1, 0))) < low)
-            start, end = np.where(less, middle + 1, start), np.where(less, end, middle)
-        inside = start < last
-        return np.where(inside & (self._low(np.where(inside, start, 0)) == low), start, -1)
+        low, last = values & np.uint64((1 << self.width) - 1), end.copy()
+        # Most values share their high part with few others, so only those still searched for are looked at.
+        rest = np.flatnonzero(start < end)
+        while len(rest):
+            a, b = start[rest], end[rest]
+            middle = (a + b) >> 1
+            less = self._low(middle) < low[rest]
+            a, b = np.where(less, middle + 1, a), np.where(less, b, middle)
+            start[rest], end[rest] = a, b
+            rest = rest[a < b]
+        found, inside = np.full(len(values), -1), np.flatnonzero(start < last)
+        at = start[inside]
+        found[inside] = np.where(self._low(at) == low[inside], at, -1)
+        return found

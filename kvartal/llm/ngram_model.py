@@ -24,6 +24,8 @@ from kvartal.llm.shared import TextBlock, per_group, shared_folder, stored, text
 DISCOUNT = 0.75
 #: Bytes of text whose n-grams make one file of a level, about.
 FILE_BYTES = 16 << 20
+#: Bytes of text that are looked up together. A block searches most files of the model, so small ones cost more.
+BLOCK_BYTES = 4 << 20
 #: Files are written in so many partitions at most; more files share them.
 MOST_PARTITIONS = 20_000
 #: Steps of a quantised logarithm for each power of ten.
@@ -91,7 +93,7 @@ class Level:
         return files[path]
 
     def find(self, keys: np.ndarray, *columns: str) -> tuple[np.ndarray, ...]:
-        """For sorted distinct keys their node, -1 if there is none, and values of its columns."""
+        """For sorted keys their node, -1 if there is none, and values of its columns."""
         nodes, values = np.full(len(keys), -1), [np.zeros(len(keys), np.int64) for _ in columns]
         for number, a, b in self.parts(keys):
             if file := self.file(number):
@@ -128,9 +130,9 @@ class Level:
 
 
 class TextReader:
-    """Nodes and probabilities of all tokens of a block, level by level."""
+    """Nodes of all tokens of a block, level by level, and with ``scored`` their probabilities."""
 
-    def __init__(self, block: TextBlock, levels: list[Level]):
+    def __init__(self, block: TextBlock, levels: list[Level], scored: bool = True):
         self.hashes, self.starts = tokens(block)
         self.follows = np.ones(len(self.hashes), bool)
         self.follows[self.starts[:-1]] = False
@@ -138,10 +140,12 @@ class TextReader:
         distinct, which = np.unique(self.hashes, return_inverse=True)
         nodes, counts = words.find(distinct, "counts")
         self.words, self.counts = nodes[which], counts[which]
-        self.base = (self.counts + 0.5) / (words.total + 0.5 * (words.nodes + 1))
-        self.probability, self.nodes = self.base.copy(), self.words
+        self.nodes = self.words
+        if scored:
+            self.base = (self.counts + 0.5) / (words.total + 0.5 * (words.nodes + 1))
+            self.probability = self.base.copy()
         for level in levels[1:]:
-            self._descend(level)
+            self._descend(level, scored)
 
     def contexts(self) -> tuple[np.ndarray, np.ndarray]:
         """The positions that have a context on the current level, and its node."""
@@ -155,15 +159,18 @@ class TextReader:
         known = self.words[at] >= 0
         return at[known], context[known].astype(np.uint64) * np.uint64(words) + self.words[at[known]].astype(np.uint64)
 
-    def _descend(self, level: Level) -> None:
+    def _descend(self, level: Level, scored: bool) -> None:
         at, context = self.contexts()
-        distinct, which = np.unique(context, return_inverse=True)
-        self.probability[at] *= level.left_over(distinct)[which]
-        at, keys = self.keys(level.words)
-        distinct, which = np.unique(keys, return_inverse=True)
-        found, codes = level.find(distinct, "shares")
-        found, codes = found[which], codes[which]
-        self.probability[at] += np.where(found >= 0, shares(codes), 0)
+        word = self.words[at]
+        keys = context.astype(np.uint64) * np.uint64(level.words) + np.maximum(word, 0).astype(np.uint64)
+        order = np.argsort(keys)  # which puts the contexts in order, too
+        at, context, keys, known = at[order], context[order], keys[order], word[order] >= 0
+        if scored:
+            self.probability[at] *= level.left_over(context)
+        at = at[known]
+        found, *codes = level.find(keys[known], *["shares"] * scored)
+        if scored:
+            self.probability[at] += np.where(found >= 0, shares(codes[0]), 0)
         # The context of the next token is one word longer now.
         self.nodes = np.full(len(self.nodes), -1)
         self.nodes[at] = found
@@ -192,8 +199,8 @@ def _next_level(docs: DataFrame, levels: list[Level], files: int, folder: str) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                keys = TextReader(block, levels).keys(words)[1] if levels else tokens(block)[0]
+            for block in text_blocks(batch.column(0), BLOCK_BYTES):
+                keys = TextReader(block, levels, scored=False).keys(words)[1] if levels else tokens(block)[0]
                 keys, n = np.unique(keys, return_counts=True)
                 ends = np.append(np.searchsorted(keys, edges), len(keys))
                 used = np.flatnonzero(np.diff(ends)).tolist()
@@ -267,7 +274,7 @@ def score_texts(docs: DataFrame, is_training: Column, order: int = 3) -> DataFra
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: list[list[np.ndarray]] = [[] for _ in range(4)]
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 read = TextReader(block, levels)
                 known, base = (read.counts > 0).astype(np.int64), np.log10(read.base)
                 parts[0].append(np.diff(read.starts))

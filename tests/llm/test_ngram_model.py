@@ -21,6 +21,16 @@ def test_coded_integers_are_found(n, universe):
     assert coded.find(others).tolist() == [place.get(v, -1) for v in others.tolist()]
 
 
+def test_search_looks_again_only_at_values_not_found_yet(monkeypatch):
+    # One high part holds 4,096 values, the others one each.
+    values = np.append(np.arange(4096, dtype=np.uint64), np.arange(1, 50_000, dtype=np.uint64) << np.uint64(20))
+    coded, read = EliasFano(encode(values, 50_000 << 20)), []
+    low = EliasFano._low
+    monkeypatch.setattr(EliasFano, "_low", lambda self, at: read.append(len(at)) or low(self, at))
+    assert coded.find(values).tolist() == list(range(len(values)))
+    assert sum(read) < 4 * len(values)
+
+
 def words(text):
     return [*"".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split(" "), None] if text else [None]
 
