@@ -85,7 +85,7 @@ class Level:
         if isinstance(store, fs.LocalFileSystem):  # mapped for one search only, so that its pages don't add up
             return _parts(pa.memory_map(name))
         # Other storage than a mounted file system can't be mapped; the file is read and kept instead.
-        files = worker_cache().setdefault("trie files", {})
+        files = worker_cache("n-gram model").setdefault("trie files", {})
         if path not in files:
             if len(files) > 4096:
                 files.clear()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kvartal.llm.near_duplicates import link_texts
-from kvartal.llm.shared import stored
+from kvartal.llm.shared import stored, worker_cache
 
 #: Labelled texts of each class that training reads, about, chosen by a hash of their id.
 SAMPLE_TEXTS = 4_000
@@ -315,6 +315,7 @@ def add_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     names = [*docs.columns, "score", "n_terms"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_cache("toxicity")  # frees what an earlier step keeps, such as token ids
         scorer = ToxicityScorer(shared.value)
         for batch in batches:
             scores = [scorer.score(text) for text in batch.column(at).to_pylist()]

@@ -1,8 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from kvartal.llm.language import identify_languages, learn_languages
+from kvartal.llm.shared import worker_cache
 from kvartal.llm.toxicity import Lexicon, LexiconAutomaton, ToxicityScorer, add_toxicity, choose_terms, learn_lexicon
 
 
@@ -112,3 +114,15 @@ def test_languages_with_one_text_each(spark):
     model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     docs = spark.createDataFrame([(1, "Haus steht nahe"), (2, "maison se trouve"), (3, "brown fox jumps")], "doc_id long, text string")
     assert {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, model).collect()} == {1: "de", 2: "fr", 3: "en"}
+
+
+def test_scoring_frees_what_another_step_kept(spark):
+    """Workers serve one step after another, and their memory must not add up."""
+
+    def left(batches):
+        for batch in batches:
+            worker_cache("tokens").setdefault("kept", []).append(1)
+            worker_cache("toxicity")
+            yield pa.RecordBatch.from_pydict({"n": [len(worker_cache("tokens"))] * batch.num_rows})
+
+    assert {r["n"] for r in spark.range(4).mapInArrow(left, "n long").collect()} == {0}
