@@ -3,11 +3,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from tokenizers import Tokenizer
 
+from kvartal.llm import packing
 from kvartal.llm.packing import best_fit_decreasing, pack_documents
+from kvartal.llm.shared import worker_cache
 from kvartal.llm.token_files import TokenFileReader, read_token_files, write_token_files
 from kvartal.llm.tokens import TextEncoder
 
@@ -101,3 +104,14 @@ def test_best_fit_finds_the_tightest_window():
         expected[i] = min(fitting, default=100)
         assert 100 - offsets[i] == expected[i]
         room[windows[i]] = expected[i] - lengths[i]
+
+
+def test_packing_frees_the_encoder(spark, monkeypatch):
+    """Workers that have encoded texts go on to pack them, and the memory of both must not add up."""
+    steps = []
+    monkeypatch.setattr(packing, "per_group", lambda df, key, work, *schema: steps.append(work) or df)
+    pack_documents(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), FILE)
+    worker_cache("tokens")["kept"] = 1
+    piece = {"doc_id": [1], "start": [0], "length": [1], "doc_tokens": [1], "ids": [bytes(2)]}
+    assert steps[0](0, pa.table(piece)).num_rows == 1
+    assert "kept" not in worker_cache("tokens")
