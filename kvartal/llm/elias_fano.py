@@ -38,13 +38,12 @@ class EliasFano:
     def __init__(self, parts: dict[str, memoryview]):
         self.width = int(np.frombuffer(parts["width"], np.int64)[0])
         low = np.frombuffer(parts["low"], np.uint8)
-        self.low = np.lib.stride_tricks.as_strided(low.view(), (len(low) - 7, 8), (1, 1))
+        self.low = np.ndarray((len(low) - 7,), np.uint64, low, 0, (1,))  # eight bytes from each byte on
         self.high, self.zeros = np.frombuffer(parts["high"], np.uint64), np.frombuffer(parts["zeros"], np.int64)
 
     def _low(self, at: np.ndarray) -> np.ndarray:
         bit = at * self.width
-        word = np.ascontiguousarray(self.low[bit >> 3]).view(np.uint64).ravel()
-        return (word >> (bit & 7).astype(np.uint64)) & np.uint64((1 << self.width) - 1)
+        return (self.low[bit >> 3] >> (bit & 7).astype(np.uint64)) & np.uint64((1 << self.width) - 1)
 
     def _zero(self, number: np.ndarray) -> np.ndarray:
         """The place of the given zeros, counted from 0."""
@@ -58,11 +57,20 @@ class EliasFano:
             place += step * skip
         return place
 
+    def _next_zero(self, number: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The place of the given zeros, found from that of the zero ``before`` each."""
+        place = before + 1
+        bits = ~self.high[place >> 6] >> (place & 63).astype(np.uint64)
+        place += np.bitwise_count(~bits & (bits - np.uint64(1))).astype(np.int64)
+        beyond = np.flatnonzero(bits == 0)  # it lies in a later word
+        place[beyond] = self._zero(number[beyond])
+        return place
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """The index of each value, -1 if it isn't there."""
         high = (values >> np.uint64(self.width)).astype(np.int64)
-        end = self._zero(high) - high
-        start = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) + 1 - high, 0)
+        before = np.where(high > 0, self._zero(np.maximum(high - 1, 0)), -1)
+        start, end = before + 1 - high, self._next_zero(high, before) - high
         low, last = values & np.uint64((1 << self.width) - 1), end.copy()
         # Most values share their high part with few others, so only those still searched for are looked at.
         rest = np.flatnonzero(start < end)

@@ -8,6 +8,7 @@ them into memory, and pages that no text needs are never read.
 
 from __future__ import annotations
 
+import mmap
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -59,7 +60,8 @@ def _parts(source: pa.NativeFile) -> dict:
     row = pa.ipc.open_file(source).get_batch(0)
     parts = {n: row.column(n)[0].as_buffer() for n in row.schema.names}
     codes = {n: np.frombuffer(parts[n], np.uint16) for n in ("shares", "left")}
-    return {"keys": EliasFano(parts), "counts": np.frombuffer(parts["counts"], np.int64), **codes}
+    counts = np.frombuffer(parts["counts"], f"u{int(np.frombuffer(parts['count_bytes'], np.int64)[0])}")
+    return {"keys": EliasFano(parts), "counts": counts, **codes}
 
 
 @dataclass
@@ -83,7 +85,9 @@ class Level:
         path = self.paths[number]
         store, name = fs.FileSystem.from_uri(path)
         if isinstance(store, fs.LocalFileSystem):  # mapped for one search only, so that its pages don't add up
-            return _parts(pa.memory_map(name))
+            with open(name, "rb") as source:  # Arrow's own mapping would ask for all pages ahead
+                mapped = mmap.mmap(source.fileno(), 0, access=mmap.ACCESS_READ)
+            return _parts(pa.BufferReader(pa.py_buffer(mapped)))
         # Other storage than a mounted file system can't be mapped; the file is read and kept instead.
         files = worker_cache("n-gram model").setdefault("trie files", {})
         if path not in files:
@@ -92,24 +96,23 @@ class Level:
             files[path] = _parts(pa.BufferReader(store.open_input_file(name).read_buffer()))
         return files[path]
 
-    def find(self, keys: np.ndarray, *columns: str) -> tuple[np.ndarray, ...]:
-        """For sorted keys their node, -1 if there is none, and values of its columns."""
+    def find(self, keys: np.ndarray, *columns: str, contexts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """For sorted keys their node, -1 if there is none, and values of its columns.
+
+        With the keys' ``contexts``, also the share of shorter contexts in their successors' probabilities.
+        """
         nodes, values = np.full(len(keys), -1), [np.zeros(len(keys), np.int64) for _ in columns]
+        left = None if contexts is None else np.ones(len(keys))
         for number, a, b in self.parts(keys):
             if file := self.file(number):
                 at = file["keys"].find(keys[a:b] - np.uint64(number * self.width * self.words))
-                nodes[a:b] = np.where(at >= 0, at + self.first_nodes[number], -1)
+                there = at >= 0
+                nodes[a:b] = np.where(there, at + self.first_nodes[number], -1)
                 for value, name in zip(values, columns, strict=True):
-                    value[a:b][at >= 0] = file[name][at[at >= 0]]
-        return nodes, *values
-
-    def left_over(self, contexts: np.ndarray) -> np.ndarray:
-        """For sorted contexts, the share of shorter contexts in their successors' probabilities."""
-        left = np.ones(len(contexts))
-        for number, a, b in self.parts(contexts, contexts_only=True):
-            if file := self.file(number):
-                left[a:b] = shares(file["left"][contexts[a:b] - number * self.width])
-        return left
+                    value[a:b][there] = file[name][at[there]]
+                if left is not None:
+                    left[a:b] = shares(file["left"][contexts[a:b] - number * self.width])
+        return (nodes, *values) if left is None else (nodes, *values, left)
 
     def counts_of(self, nodes: range) -> np.ndarray:
         out = np.zeros(len(nodes), np.int64)
@@ -120,9 +123,9 @@ class Level:
                 out[a - nodes.start : b - nodes.start] = self.file(number)["counts"][a - first : b - first]
         return out
 
-    def parts(self, sorted_keys: np.ndarray, contexts_only: bool = False) -> Iterator[tuple[int, int, int]]:
+    def parts(self, sorted_keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Which of the sorted keys each file has."""
-        step = self.width * (1 if contexts_only else self.words)
+        step = self.width * self.words
         edges = np.searchsorted(sorted_keys, np.array([i * step for i in range(len(self.paths))], sorted_keys.dtype))
         edges = np.append(edges, len(sorted_keys))
         for number in np.flatnonzero(np.diff(edges)).tolist():
@@ -166,14 +169,13 @@ class TextReader:
         order = np.argsort(keys)  # which puts the contexts in order, too
         at, context, keys, known = at[order], context[order], keys[order], word[order] >= 0
         if scored:
-            self.probability[at] *= level.left_over(context)
-        at = at[known]
-        found, *codes = level.find(keys[known], *["shares"] * scored)
-        if scored:
-            self.probability[at] += np.where(found >= 0, shares(codes[0]), 0)
+            found, codes, left = level.find(keys, "shares", contexts=context)
+            self.probability[at] = self.probability[at] * left + np.where(known & (found >= 0), shares(codes), 0)
+        else:
+            at, known, (found,) = at[known], True, level.find(keys[known])
         # The context of the next token is one word longer now.
         self.nodes = np.full(len(self.nodes), -1)
-        self.nodes[at] = found
+        self.nodes[at] = np.where(known, found, -1)
 
 
 def train(docs: DataFrame, order: int = 3) -> list[Level]:
@@ -223,8 +225,10 @@ def _next_level(docs: DataFrame, levels: list[Level], files: int, folder: str) -
             held = levels[-1].counts_of(range(number * width, min((number + 1) * width, contexts)))
             share = (n - DISCOUNT) / held[context]
             left = 1 - np.bincount(context, share, minlength=len(held))
-        parts = encode(keys, width * words) | {"counts": n.tobytes(), "shares": quantise(share).tobytes()}
-        parts["left"] = quantise(left).tobytes()
+        # Few n-grams are frequent, so most files need a byte or two for each count.
+        counts = n.astype(np.min_scalar_type(n.max()))
+        parts = encode(keys, width * words) | {"counts": counts.tobytes(), "count_bytes": np.int64(counts.itemsize).tobytes()}
+        parts |= {"shares": quantise(share).tobytes(), "left": quantise(left).tobytes()}
         row = pa.RecordBatch.from_arrays([pa.array([x], pa.large_binary()) for x in parts.values()], list(parts))
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)

@@ -4,10 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from kvartal.llm.elias_fano import EliasFano, encode
-from kvartal.llm.ngram_model import score_texts
+from kvartal.llm.ngram_model import score_texts, train
 
 
 @pytest.mark.parametrize("n, universe", [(0, 100), (1, 1), (1, 2**60), (500, 500), (3000, 10**6), (70000, 2**58)])
@@ -80,3 +81,11 @@ def test_tables_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     assert [r["n_known"] for r in score_texts(docs, F.lit(False)).collect()] == [0, 0]
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_ngrams_take_few_bytes(spark):
+    rows = [(" ".join(f"w{i}x{j % 500}" for j in range(1000)),) for i in range(40)]
+    levels = train(spark.createDataFrame(rows, "text string"))
+    files = [fs.FileSystem.from_uri(path) for level in levels for path in level.paths if path]
+    size = sum(store.get_file_info(name).size for store, name in files)
+    assert size < 12 * sum(level.nodes for level in levels)
