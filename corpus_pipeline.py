@@ -44,15 +44,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_root: str
     """All documents without the passages of 100 bytes or more that occur earlier.
 
     A character that a cut goes through is dropped. A document of nothing but repeated passages
-    stays with an empty text, and so does one with a null text. Rows that share an id get the language
-    and source of one of them.
+    stays with an empty text, and so does one with a null text. Each row keeps its language and source.
     """
-    cut = drop_repeated_passages(docs)
+    cut = drop_repeated_passages(docs, carried=["lang", "source"])
     text = kept_text("kept", "span_starts", "span_ends")
-    about = docs.select("doc_id", "lang", "source").dropDuplicates(["doc_id"]).alias("about")
-    joined = cut.select("doc_id", text.alias("text")).alias("cut")
-    joined = joined.join(about, F.col("cut.doc_id").eqNullSafe(F.col("about.doc_id")))
-    return joined.select("cut.doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+    cut = cut.select("doc_id", text.alias("text"), "lang", "source")
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:

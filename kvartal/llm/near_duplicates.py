@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.llm.components import connected_components, local_components
-from kvartal.llm.shared import TextBlock, mix, per_group, stored, text_blocks
+from kvartal.llm.shared import TextBlock, mix, per_group, stored, text_blocks, worker_cache
 
 #: Minima of a signature, and how many of them make a band. At a similarity of 0.75 two texts share
 #: no band once in 200,000 times.
@@ -89,6 +89,7 @@ def link_texts(docs: DataFrame, least_percent: int = 75, width: int = 5) -> Data
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_cache("near duplicates")  # frees what an earlier step keeps, such as token ids
         band = np.arange(HASHES // BAND, dtype=np.uint64)
         for batch in batches:
             sizes, sums, packed, bands = [], [], [], []
@@ -111,17 +112,20 @@ def link_texts(docs: DataFrame, least_percent: int = 75, width: int = 5) -> Data
     same = ["n_shingles", "set_key"]
     firsts = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     distinct = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", "signature", "bands"), "doc_id").alias("x"))
-    members = distinct.select("x.doc_id", "x.signature", F.explode("x.bands").alias("bucket"))
+    distinct = distinct.select(F.xxhash64(*same).alias("set"), "x.*")
+    # Most buckets hold one text or repeat another bucket, so signatures join only what is left of them.
+    members = distinct.select("set", F.explode("bands").alias("bucket"))
 
     # Buckets with equal members have equal sums; the first of them stands for all.
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("texts"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("total"),
-        F.min("doc_id").alias("least"),
+        F.sum(F.col("set").cast("decimal(38,0)")).alias("total"),
+        F.min("set").alias("least"),
     )
     chosen = buckets.where("texts > 1").groupBy("texts", "total", "least").agg(F.min("bucket").alias("bucket"))
     chosen = chosen.select("bucket", F.ceil(F.col("texts") / BLOCK).alias("blocks"))
-    inside = members.join(chosen, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    inside = members.join(chosen, "bucket").withColumn("block", F.pmod("set", "blocks"))
+    inside = inside.join(distinct.select("set", "doc_id", "signature"), "set")
     # Every two blocks of a bucket meet in one cell.
     meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     cells = inside.withColumn("other", meets).select(

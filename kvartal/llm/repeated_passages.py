@@ -18,7 +18,7 @@ for each name, run or suffix, and meets the texts where they lie, without moving
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -147,8 +147,8 @@ def _earlier(keys: np.ndarray, order: np.ndarray, row: np.ndarray, answers: list
     return inside | _flags(answers, distinct, bits)[which]
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id, n_bytes, span_starts, span_ends, kept`` for every row.
+def drop_repeated_passages(docs: DataFrame, length: int = 100, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, n_bytes, span_starts, span_ends, kept`` for every row, and its ``carried`` columns.
 
     Texts are UTF-8 bytes. A byte is removed if it lies in a string of ``length`` bytes that also
     starts earlier: in a document with a smaller id, or before it in the same one. All strings are
@@ -158,6 +158,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     Null texts are empty. Rows without id come last; they and rows that share an id count as one
     place in the order, so none of them is earlier than another. An empty table gives no rows.
     ``length`` has to be 72 or more.
+
+    Carried columns travel with the texts, which spares joining the result with the documents again.
     """
     if length < MODULUS + 15:
         raise ValueError(f"passages need at least {MODULUS + 15} bytes")
@@ -174,12 +176,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                 values = [number, part.column(0).to_pylist(), ordered.starts.tobytes(), ordered.data.tobytes()]
                 kinds = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
                 columns = [pa.array([v], kind) for v, kind in zip(values, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["chunk", "doc_ids", "starts", "texts"])
+                columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in part.columns[2:]]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "doc_ids", "starts", "texts", *part.schema.names[2:]])
                 number += 1
 
     table = f"passages_{uuid.uuid4().hex}"
-    chunks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "chunk long, doc_ids array<long>, starts binary, texts binary"
+    about = [F.struct(*carried).alias("about")] if carried else []
+    about_kind = f", about array<{docs.select(*carried).schema.simpleString()}>" if carried else ""
+    chunks = docs.select(F.col("doc_id").cast("long"), "text", *about).mapInArrow(
+        cut, "chunk long, doc_ids array<long>, starts binary, texts binary" + about_kind
     )
     writer = chunks.write.option("compression", "zstd").bucketBy(int(size // TABLE_BUCKET_BYTES) + 8, "chunk")
     writer.format("parquet").saveAsTable(table)
@@ -188,8 +193,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     def over_chunks(rows: DataFrame, work: Callable[[dict, Chunk], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                plain = batch.select([name for name in batch.schema.names if name != "about"])
                 for i in range(batch.num_rows):
-                    row = batch.slice(i, 1).to_pylist()[0]
+                    row = plain.slice(i, 1).to_pylist()[0]
+                    if carried:
+                        row["about"] = batch.column("about")[i].values
                     yield from work(row, Chunk(row, length))
 
         return rows.mapInArrow(run, schema)
@@ -262,7 +270,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                 column.append(value)
         kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
         arrays = [pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "span_starts", "span_ends", "kept"])
+        names = ["doc_id", "n_bytes", "span_starts", "span_ends", "kept"]
+        if carried:
+            arrays, names = [*arrays, row["about"]], [*names, "about"]
+        yield pa.RecordBatch.from_arrays(arrays, names)
 
     names = _answer(over_chunks(texts, ask_names, keys), 6)
     ranges = over_chunks(with_answers(texts, names, "names"), find_candidates, "chunk long, candidates binary")
@@ -271,9 +282,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     state = with_answers(state, runs, "runs")
     suffixes = stored(_answer(over_chunks(state, ask_suffixes, keys), 8), "suffixes")
     state = with_answers(state, suffixes, "suffixes")
-    return over_chunks(
-        state, remove, "doc_id long, n_bytes long, span_starts array<long>, span_ends array<long>, kept binary"
-    )
+    out = "doc_id long, n_bytes long, span_starts array<long>, span_ends array<long>, kept binary"
+    if not carried:
+        return over_chunks(state, remove, out)
+    found = over_chunks(state, remove, f"{out}, about {docs.select(*carried).schema.simpleString()}")
+    return found.select(*[c for c in found.columns if c != "about"], "about.*")
 
 
 @F.pandas_udf(T.StringType())

@@ -55,3 +55,14 @@ def test_odd_texts(spark):
     rows = list(enumerate(texts))
     assert result(spark, rows, 100) == brute_force(rows, 100)
     assert result(spark, [], 100) == {}
+
+
+def test_each_row_keeps_its_carried_columns(spark):
+    """Made-up rows: two of them share an id, two have none, and one has no source."""
+    rows = [(1, "a" * 150, "en", "web"), (1, "b", "de", "books"), (None, "c", "fr", None), (None, "d", None, "web"), (0, None, "en", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(2)
+    got = drop_repeated_passages(docs, carried=["lang", "source"])
+    assert got.columns == ["doc_id", "n_bytes", "span_starts", "span_ends", "kept", "lang", "source"]
+    found = {(r["doc_id"], r["n_bytes"], r["lang"], r["source"]) for r in got.collect()}
+    assert found == {(i, len(t or ""), lang, source) for i, t, lang, source in rows}
+    assert drop_repeated_passages(docs.limit(0), carried=["lang"]).count() == 0
